@@ -28,3 +28,14 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> C
         part = left[k].eqNullSafe(right[k])
         cond = part if cond is None else cond & part
     return cond
+
+
+def rows_not_in(history: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Batch rows whose key (null equal to null) occurs in no ``history`` row.
+
+    Null-safe equality is still an equi-join key for Spark, so this plans as a
+    hash or sort-merge anti join (never a nested loop); only the distinct keys
+    of ``history`` are shuffled.
+    """
+    stored = history.select(*keys).distinct()
+    return batch.join(stored, null_safe_condition(batch, stored, keys), "left_anti")

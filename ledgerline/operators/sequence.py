@@ -9,7 +9,7 @@ account and calendar day), so the heavy work spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,21 +33,42 @@ def sequence_numbers(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, o
     )
 
 
-def previous_value(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, value: str, out: str) -> DataFrame:
-    """Add ``out`` = ``value`` of the previous row per ``keys`` in ``(ts, tiebreak)``
-    order (null on each group's first row)."""
-    day_keys = keys + ["_day"]
-    rows = rows.withColumn("_day", _day(ts))
-    w = Window.partitionBy(*day_keys).orderBy(ts, tiebreak)
-    rows = rows.withColumn("_prev_in_day", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
-    last_of_day = rows.groupBy(*day_keys).agg(
-        F.max_by(F.col(value), F.struct(F.col(ts), F.col(tiebreak))).alias("_last")
+def previous_values(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    block: Column,
+    values: list[str],
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prefix + v`` = value of ``v`` on the previous row per ``keys`` in
+    ``order`` (null on each group's first row), for every ``v`` in ``values``.
+
+    ``block`` must be monotone in ``order`` (for example the day of a time
+    column, or ``row_no div 10000``); windows run per (keys, block) and the
+    first row of a block takes the last row of the nearest earlier block.
+    """
+    block_keys = keys + ["_blk"]
+    rows = rows.withColumn("_blk", block)
+    w = Window.partitionBy(*block_keys).orderBy(*order)
+    for v in values:
+        rows = rows.withColumn(f"_in_{v}", F.lag(v).over(w))
+    rows = rows.withColumn("_rn", F.row_number().over(w))
+    last_of_block = rows.groupBy(*block_keys).agg(
+        F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
     )
-    prev_day = last_of_day.select(
-        *day_keys, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")).alias("_prev_day_last")
-    )
-    return (
-        rows.join(prev_day, day_keys)
-        .withColumn(out, F.when(F.col("_rn") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev_in_day")))
-        .drop("_day", "_prev_in_day", "_rn", "_prev_day_last")
+    prev_block = last_of_block.select(
+        *block_keys, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_blk")).alias("_prev_last")
     )
+    out = rows.join(prev_block, block_keys)
+    for v in values:
+        first = F.col("_rn") == 1
+        out = out.withColumn(prefix + v, F.when(first, F.col("_prev_last")[v]).otherwise(F.col(f"_in_{v}")))
+    return out.drop("_blk", "_rn", "_prev_last", *[f"_in_{v}" for v in values])
+
+
+def previous_value(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, value: str, out: str) -> DataFrame:
+    """Previous row's ``value`` per ``keys`` in ``(ts, tiebreak)`` order, with
+    rows split into per-day blocks."""
+    with_prev = previous_values(rows, keys, [ts, tiebreak], F.to_date(F.col(ts)), [value], "_prev_")
+    return with_prev.withColumnRenamed("_prev_" + value, out)

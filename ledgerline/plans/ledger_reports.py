@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger_checks as LC
-from ledgerline.operators.joins import null_safe_condition
+from ledgerline.operators.joins import rows_not_in
 from ledgerline.operators.sequence import sequence_numbers
 from ledgerline.operators.window import distinct_refs
 from ledgerline.sources import store
@@ -65,22 +65,11 @@ def resample_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return LC.daily_series(distinct_refs(ledger(spark, base_dir)))
 
 
-def new_rows(history: DataFrame, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Batch rows whose key (null equal to null) is not stored in ``history``.
-
-    Null-safe equality is still an equi-join key for Spark, so this plans as a
-    hash or sort-merge anti join (never a nested loop).
-    """
-    keys = keys or LEDGER_KEY
-    stored = history.select(*keys).distinct()
-    return batch.join(stored, null_safe_condition(batch, stored, keys), "left_anti")
-
-
 def new_ledger_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger rows not yet stored, with the even-numbered ref_ids as history."""
     everything = ledger(spark, base_dir, LEDGER_COLUMNS)
     history = everything.where(F.substring("ref_id", -1, 1).isin("0", "2", "4", "6", "8"))
-    return new_rows(history, everything)
+    return rows_not_in(history, everything, LEDGER_KEY)
 
 
 def append_with_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT:
+        return None
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):
