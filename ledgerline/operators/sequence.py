@@ -72,3 +72,42 @@ def previous_value(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, val
     rows split into per-day blocks."""
     with_prev = previous_values(rows, keys, [ts, tiebreak], F.to_date(F.col(ts)), [value], "_prev_")
     return with_prev.withColumnRenamed("_prev_" + value, out)
+
+
+def running_total_before(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    block: Column,
+    block_order: str,
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over all rows that precede the row per
+    ``keys`` in ``order`` (0 for the first row).
+
+    ``block`` must be monotone in ``order``, with ``block_order`` ("asc" or
+    "desc") saying which way; each block is summed on its own and earlier
+    blocks contribute through a small per-block table.
+    """
+    block_keys = keys + ["_blk"]
+    rows = rows.withColumn("_blk", block)
+    within = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*block_keys).agg(F.sum(value).alias("_blk_total"))
+    blk = F.col("_blk").desc_nulls_last() if block_order == "desc" else F.col("_blk").asc_nulls_last()
+    earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(k).alias(f"_o{i}") for i, k in enumerate(block_keys)],
+        F.sum("_blk_total").over(earlier).alias("_blk_offset"),
+    )
+    zero = F.lit(0)
+    cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(block_keys)]
+    keep = [c for c in rows.columns if c != "_blk"]
+    return (
+        rows.withColumn("_within", F.sum(value).over(within))
+        .join(offsets, cond)
+        .select(
+            *keep,
+            (F.coalesce(F.col("_blk_offset"), zero) + F.coalesce(F.col("_within"), zero)).alias(out),
+        )
+    )
