@@ -50,7 +50,7 @@ def parse_timestamp(c: str | Column, pattern: tuple[str, str]) -> Column:
 def parse_date(c: str | Column, pattern: tuple[str, str]) -> Column:
     fmt, shape = pattern
     text = _c(c)
-    return F.when(text.rlike(shape), F.try_to_date(text, F.lit(fmt)))
+    return F.when(text.rlike(shape), F.try_to_date(text, fmt))
 
 
 def first_date(c: str | Column, patterns: list[tuple[str, str]]) -> Column:

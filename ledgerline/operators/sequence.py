@@ -111,3 +111,53 @@ def running_total_before(
             (F.coalesce(F.col("_blk_offset"), zero) + F.coalesce(F.col("_within"), zero)).alias(out),
         )
     )
+
+
+def fill_from_neighbours(
+    rows: DataFrame, keys: list[str], order: str, block: Column, value: str, out: str
+) -> DataFrame:
+    """``out`` = ``value`` if present, else the nearest earlier non-null value
+    per ``keys`` in ``order``, else the nearest later one.
+
+    Windows run per (keys, block); values carried across blocks come from a
+    small table with each block's first and last non-null value.
+    """
+    block_keys = keys + ["_blk"]
+    rows = rows.withColumn("_blk", block)
+    w = Window.partitionBy(*block_keys).orderBy(order)
+    before = F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first(value, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    rows = rows.withColumn("_before", before).withColumn("_after", after)
+    present = F.col(value).isNotNull()
+    ends = rows.groupBy(*block_keys).agg(
+        F.max_by(F.when(present, F.col(value)), F.when(present, F.col(order))).alias("_blk_last"),
+        F.min_by(F.when(present, F.col(value)), F.when(present, F.col(order))).alias("_blk_first"),
+    )
+    bw = Window.partitionBy(*keys).orderBy("_blk")
+    carry = ends.select(
+        *[F.col(k).alias(f"_o{i}") for i, k in enumerate(block_keys)],
+        F.last("_blk_last", ignorenulls=True).over(bw.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_prev"),
+        F.first("_blk_first", ignorenulls=True).over(bw.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_next"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(block_keys)]
+    keep = [c for c in rows.columns if c not in ("_blk", "_before", "_after")]
+    return rows.join(carry, cond).select(
+        *keep,
+        F.coalesce(F.col(value), F.col("_before"), F.col("_carry_prev"), F.col("_after"), F.col("_carry_next")).alias(out),
+    )
+
+
+def first_k_per_group(rows: DataFrame, keys: list[str], order: str, k: int) -> DataFrame:
+    """The ``k`` smallest distinct ``order`` values per group, with their rank
+    (1-based). Built from ``k`` min-aggregates, so no group is ever gathered
+    into one task."""
+    remaining = rows.select(*keys, order).distinct()
+    picked = None
+    for rank in range(1, k + 1):
+        smallest = remaining.groupBy(*keys).agg(F.min(order).alias(order)).withColumn("rank", F.lit(rank))
+        picked = smallest if picked is None else picked.unionByName(smallest)
+        if rank < k:
+            cut = smallest.select(*[F.col(c).alias(f"_m{i}") for i, c in enumerate(keys)], F.col(order).alias("_mo"))
+            cond = [F.col(c) == F.col(f"_m{i}") for i, c in enumerate(keys)] + [F.col(order) > F.col("_mo")]
+            remaining = remaining.join(cut, cond).select(*keys, order)
+    return picked
