@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -51,18 +55,23 @@ def build_session(
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and lineage-cutting tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    ``fallback`` is used only when the setting is absent (local runs, tests),
-    and is then recorded in the session so later calls agree.
+    A cluster names it in ``spark.checkpoint.dir`` (shared storage); that
+    setting always wins. Only when it is absent (a local run or a test) is a
+    folder chosen here: ``fallback`` if given, else a fresh temporary folder,
+    and it is recorded in the session so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not fallback:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback.rstrip("/")
+    chosen = fallback or tempfile.mkdtemp(prefix="ledgerline-")
+    spark.conf.set("spark.checkpoint.dir", chosen)
+    spark.sparkContext.setCheckpointDir(chosen)
+    return chosen.rstrip("/")
+
+
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's streaming checkpoints and outputs."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def env_int(name: str, default: int) -> int:
