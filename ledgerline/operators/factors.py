@@ -64,22 +64,26 @@ def _d(c: str | Column) -> Column:
 
 
 def bucket_factors(daily_specs: DataFrame, spec_keys: list[str]) -> DataFrame:
-    """Compute bucketed factors for rows of ``daily`` joined to factor specs.
+    """Compute bucketed factors for daily rollup rows joined to factor specs.
 
     ``daily_specs`` holds daily rollup columns plus ``kind`` (string) and
     ``n`` (bucket width in days) for each factor; ``spec_keys`` identifies one
-    factor of one account (for example account columns plus ``csf_type``).
-    Returns ``spec_keys + [kind, value]`` for every factor that has at least
-    one member row; callers fill defaults for the rest.
+    factor of one account (for example account columns plus ``csf_type``, and
+    any columns that depend only on those). Returns ``spec_keys + [kind,
+    value]`` for every factor; ``value`` is null when the factor has no
+    member rows (see ``default_value``).
+
+    Windows and groups are per account and factor over daily rows, so a
+    group holds at most one row per day of the window.
     """
     kind = F.col("kind")
-    rows = daily_specs.where(_member(kind))
-    origin = F.min("day").over(Window.partitionBy(*spec_keys))
+    member = _member(kind)
+    origin = F.min(F.when(member, F.col("day"))).over(Window.partitionBy(*spec_keys))
     bucket = F.when(
         kind == "monthly_comms",
         F.months_between(F.trunc("day", "month"), F.trunc(origin, "month")).cast("int"),
     ).otherwise(F.floor(F.datediff(F.col("day"), origin) / F.col("n")).cast("int"))
-    rows = rows.withColumn("bucket", bucket)
+    rows = daily_specs.withColumn("bucket", F.when(member, bucket))
 
     per_bucket = rows.groupBy(*spec_keys, "kind", "bucket").agg(
         F.sum("comms_sum").alias("b_comms"),
@@ -109,9 +113,10 @@ def bucket_factors(daily_specs: DataFrame, spec_keys: list[str]) -> DataFrame:
         .when(kind == "txns", F.col("b_nonfloat").cast("decimal(20,0)"))
         .when(kind == "debit", F.col("b_dr"))
     )
+    in_bucket = F.col("bucket").isNotNull()
     per_factor = per_bucket.groupBy(*spec_keys, "kind").agg(
-        F.avg(metric).alias("mean_metric"),
-        F.sum(summand).alias("total"),
+        F.avg(F.when(in_bucket, metric)).alias("mean_metric"),
+        F.sum(F.when(in_bucket, summand)).alias("total"),
         F.max("bucket").alias("last_bucket"),
     )
     value = F.when(kind.isin(*MEAN_KINDS), F.col("mean_metric")).otherwise(
@@ -130,9 +135,21 @@ def single_factor(daily: DataFrame, kind: str, n: int = 30, keys: list[str] | No
     keys = keys or ACCOUNT
     specs = daily.withColumn("kind", F.lit(kind)).withColumn("n", F.lit(n))
     values = bucket_factors(specs, keys)
-    accounts = daily.select(*keys).distinct()
-    return accounts.join(values, keys, "left").select(
-        *keys, F.coalesce(F.col("value"), default_value(F.lit(kind))).alias("value")
+    return values.select(*keys, F.coalesce(F.col("value"), default_value(F.col("kind"))).alias("value"))
+
+
+def with_activity(daily: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Add the account's activity columns to each daily row (a window over at
+    most one row per day of the account)."""
+    keys = keys or ACCOUNT
+    w = Window.partitionBy(*keys)
+    first, last = F.min("day").over(w), F.max("day").over(w)
+    return daily.select(
+        "*",
+        first.alias("meta_txn_start_date"),
+        last.alias("meta_txn_end_date"),
+        F.count(F.lit(1)).over(w).cast("int").alias("meta_txn_days"),
+        (F.datediff(last, first) + 1).alias("meta_cal_days"),
     )
 
 

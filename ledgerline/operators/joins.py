@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, *sources: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    Meant for model and rule tables that do not grow with the data. The row
-    count is one cheap job over a tiny table; beyond the limit the join falls
-    back to a shuffle join chosen by the planner.
+    Meant for model and rule tables that do not grow with the data. When
+    ``sources`` are given, ``df`` is derived from them and has at most as many
+    rows as their largest, so the (cheap, metadata-backed) counts of the
+    stored source tables are checked instead of running ``df`` itself.
+    Beyond the limit the join falls back to a shuffle join chosen by the
+    planner.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    checked = sources or (df,)
+    if all(s.limit(max_rows + 1).count() <= max_rows for s in checked):
         return F.broadcast(df)
     return df
 

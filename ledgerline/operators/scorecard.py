@@ -72,6 +72,23 @@ def account_models(assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def account_specs(assignments: DataFrame, factors: DataFrame, bands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every factor to compute for every account with one scorable model,
+    and the rejected accounts with their reasons."""
+    accounts, several = account_models(assignments)
+    specs, unknown = model_specs(factors, bands)
+    bad_models = unknown.unionByName(
+        factors.select(*B.MODEL).distinct().unionByName(assignments.select(*B.MODEL).distinct())
+        .distinct().join(specs.select(*B.MODEL).distinct(), B.MODEL, "left_anti")
+        .withColumn("reason", F.lit("no factors or bands"))
+    ).groupBy(*B.MODEL).agg(F.max("reason").alias("reason"))
+    bad_small = bounded_broadcast(bad_models, factors, assignments)
+    rejected = accounts.join(bad_small, B.MODEL).select(*ACCOUNT, "cs_model_code", "reason")
+    good = accounts.join(bad_small.select(*B.MODEL), B.MODEL, "left_anti")
+    per_account = good.join(bounded_broadcast(specs, factors), B.MODEL)
+    return per_account, several.unionByName(rejected)
+
+
 def account_scorecard(
     ledger: DataFrame,
     assignments: DataFrame,
@@ -84,42 +101,32 @@ def account_scorecard(
     Returns ``(scorecard, rejects)``. Accounts are rejected when they have
     several models, no ledger rows, a model with no factors or no bands, or a
     model naming a factor this library does not compute.
-    """
-    accounts, several = account_models(assignments)
-    specs, unknown = model_specs(factors, bands)
-    daily = windowed_daily(ledger, days)
-    active = FX.activity(daily)
-
-    specs_small = bounded_broadcast(specs)
-    with_specs = accounts.join(specs_small, B.MODEL, "left")
-    unknown_small = bounded_broadcast(unknown)
-    with_specs = with_specs.join(unknown_small.select(*B.MODEL, F.lit(True).alias("_unknown")), B.MODEL, "left")
-
-    rejected_model = with_specs.where(F.col("_unknown") | F.col("csf_type").isNull()).select(
-        *ACCOUNT, "cs_model_code",
-        F.when(F.col("_unknown"), F.lit("unknown factor")).otherwise(F.lit("no factors or bands")).alias("reason"),
-    ).distinct()
-    scored = with_specs.where(F.col("_unknown").isNull() & F.col("csf_type").isNotNull()).drop("_unknown")
-    scored = scored.join(active, ACCOUNT, "inner")
-    no_rows = accounts.join(active, ACCOUNT, "left_anti").select(
-        *ACCOUNT, "cs_model_code", F.lit("no ledger rows").alias("reason")
-    )
 
-    spec_keys = ACCOUNT + ["csf_type"]
-    per_day = daily.join(scored.select(*spec_keys, "kind", "n"), ACCOUNT)
-    values = FX.bucket_factors(per_day, spec_keys).drop("kind")
-    result = scored.join(values, spec_keys, "left").withColumn(
+    The plan is one pass: ledger -> trailing window -> daily rollup (at most
+    one row per account and day) -> activity window -> join to the account's
+    factor specs -> bucketed aggregates -> band lookup against a broadcast
+    band table.
+    """
+    specs, spec_rejects = account_specs(assignments, factors, bands)
+    daily = FX.with_activity(windowed_daily(ledger, days))
+    meta = ["meta_txn_start_date", "meta_txn_end_date", "meta_txn_days", "meta_cal_days"]
+    per_day = daily.join(specs.select(*ACCOUNT, *B.MODEL, "csf_type", "kind", "n"), ACCOUNT)
+    spec_keys = ACCOUNT + B.MODEL + ["csf_type"] + meta
+    values = FX.bucket_factors(per_day, spec_keys).withColumn(
         "value", F.coalesce(F.col("value"), FX.default_value(F.col("kind")))
     )
-    result = B.attach_bands(result, bands)
+    result = B.attach_bands(values, bands)
     scorecard = result.select(
         *ACCOUNT, "cs_model_code", "csf_type",
         F.round(F.col("value"), 2).alias("g_val"),
         B.band_score(F.col("value"), F.col("bands")).cast("int").alias("n_val"),
-        "meta_txn_start_date", "meta_txn_end_date", "meta_txn_days", "meta_cal_days",
+        *meta,
+    )
+    active = daily.select(*ACCOUNT).distinct()
+    no_rows = specs.select(*ACCOUNT, "cs_model_code").distinct().join(active, ACCOUNT, "left_anti").withColumn(
+        "reason", F.lit("no ledger rows")
     )
-    rejects = several.unionByName(rejected_model).unionByName(no_rows)
-    return scorecard, rejects
+    return scorecard, spec_rejects.unionByName(no_rows)
 
 
 def factor_table(scorecard: DataFrame) -> DataFrame:

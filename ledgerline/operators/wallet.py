@@ -3,14 +3,15 @@ and the ledger rows they produce."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import amounts as A
 from ledgerline.functions import text as T
-from ledgerline.functions.dates import WALLET_DATE_PATTERNS, is_blank
+from ledgerline.functions.dates import WALLET_DATE_PATTERNS, is_blank, parse_timestamp
 from ledgerline.sources.tables import LEDGER_KEY
 from ledgerline.operators.joins import rows_not_in
+from ledgerline.session import checkpoint_root
 from ledgerline.operators.statements import elect_date_format, keep_last, keep_successful, month_of
 
 TXN_FILE = "txn_stmt"
@@ -76,13 +77,7 @@ def dominant_accounts(kept: DataFrame, runs: DataFrame) -> DataFrame:
     counts = kept.where(F.col("own_account").isNotNull()).groupBy("run_id", "own_account").agg(
         F.count(F.lit(1)).alias("n")
     )
-    per_run = counts.groupBy("run_id").agg(
-        F.min_by("own_account", F.struct(-F.col("n"), F.col("own_account"))).alias("top"),
-        (F.max("n") / F.sum("n")).alias("share"),
-    )
-    out = runs.join(per_run, "run_id", "left")
-    passed = F.coalesce((F.col("share") >= DOMINANT_SHARE) & (F.col("top") == F.col("requested")), F.lit(False))
-    return out.select("run_id", "top", "share", "requested", passed.alias("pass"))
+    return dominant_from_counts(counts, runs)
 
 
 def dedup_key_columns() -> list[str]:
@@ -106,27 +101,6 @@ def files_without_ids(rows: DataFrame) -> DataFrame:
     return rows.groupBy("stmt_id").agg(F.count("txn_id").alias("_ids")).where("_ids = 0").select("stmt_id")
 
 
-def to_ledger(rows: DataFrame, synthesize: DataFrame) -> DataFrame:
-    """Ledger columns for kept wallet rows."""
-    whole = A.truncate_whole("amount_c")
-    debit, credit = A.split_signed(whole)
-    j = rows.join(synthesize.withColumn("_synth", F.lit(True)), "stmt_id", "left")
-    txn_id = F.when(F.col("_synth"), synthetic_txn_id("txn_ts", "amount_c", "acc_number")).otherwise(F.col("txn_id"))
-    return j.select(
-        "run_id", "stmt_id", "row_no",
-        F.lit(PROVIDER).alias("acc_prvdr_code"),
-        "acc_number",
-        txn_id.alias("txn_id"),
-        F.col("txn_ts").alias("txn_date"),
-        F.col("label").alias("txn_type"),
-        debit.alias("dr_amt"),
-        credit.alias("cr_amt"),
-        F.when(F.col("label") == BATCH_TRANSFER, whole).otherwise(F.lit(0).cast(A.MONEY)).cast(A.MONEY).alias("comms"),
-        F.lit(False).alias("is_float"),
-        F.col("balance_c").alias("balance"),
-    )
-
-
 def requests_for(requests: DataFrame, provider: str) -> DataFrame:
     """Runs of one provider with the trimmed requested account."""
     return requests.where(F.col("acc_prvdr_code") == provider).select(
@@ -134,37 +108,157 @@ def requests_for(requests: DataFrame, provider: str) -> DataFrame:
     )
 
 
-def wallet_ledger(rows: DataFrame, requests: DataFrame, history: DataFrame | None = None):
+def file_decisions(raw: DataFrame) -> DataFrame:
+    """Per statement file: the elected date pattern number (null when none
+    fits) and whether the file carries any provider txn_id. One aggregate."""
+    present = ~is_blank("txn_date")
+    misses = [
+        F.count_if(present & parse_timestamp("txn_date", p).isNull()).alias(f"_miss{i}")
+        for i, p in enumerate(WALLET_DATE_PATTERNS)
+    ]
+    choice = None
+    for i, _ in enumerate(WALLET_DATE_PATTERNS):
+        cond = F.col(f"_miss{i}") == 0
+        choice = F.when(cond, F.lit(i)) if choice is None else choice.when(cond, F.lit(i))
+    per_file = raw.groupBy("stmt_id").agg(*misses, F.count("txn_id").alias("_ids"))
+    return per_file.select("stmt_id", choice.alias("pattern_no"), (F.col("_ids") > 0).alias("has_ids"))
+
+
+def with_elected_dates(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Parse each row's time with its file's elected pattern; add ``month``."""
+    j = rows.join(files, "stmt_id", "left")
+    parsed = None
+    for i, p in enumerate(WALLET_DATE_PATTERNS):
+        cond = F.col("pattern_no") == i
+        parsed = F.when(cond, parse_timestamp("txn_date", p)) if parsed is None else parsed.when(cond, parse_timestamp("txn_date", p))
+    return j.withColumn("txn_ts", parsed).withColumn("month", month_of("txn_ts"))
+
+
+def run_checks(aligned: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, from one small aggregate of the aligned rows: whether it
+    reports statuses, whether it passes the dominant-account check and
+    whether a row kept by the status rule has a bad amount.
+
+    The grid (run, own account, status flags, bad) has a handful of rows per
+    run, so the window over it and the two aggregates after it are cheap."""
+    grid = aligned.groupBy(
+        "run_id", "own_account",
+        F.col("status").isNotNull().alias("has_status"),
+        F.coalesce(F.col("status").contains("Successful"), F.lit(False)).alias("successful"),
+        "bad",
+    ).agg(F.count(F.lit(1)).alias("n"))
+    grid = grid.withColumn("reports", F.max("has_status").over(Window.partitionBy("run_id")))
+    per_account = grid.groupBy("run_id", "own_account", "reports").agg(
+        F.sum("n").alias("n"),
+        F.max(F.col("bad") & (~F.col("reports") | F.col("successful"))).alias("bad_kept"),
+    )
+    named = F.col("own_account").isNotNull()
+    per_run = per_account.groupBy("run_id").agg(
+        F.max("reports").alias("reports"),
+        F.max("bad_kept").alias("bad_kept"),
+        F.min_by(F.when(named, F.col("own_account")), F.when(named, F.struct(-F.col("n"), F.col("own_account")))).alias("top"),
+        (F.max(F.when(named, F.col("n"))) / F.sum(F.when(named, F.col("n")))).alias("share"),
+    )
+    out = runs.join(per_run, "run_id", "left")
+    passed = F.coalesce((F.col("share") >= DOMINANT_SHARE) & (F.col("top") == F.col("requested")), F.lit(False))
+    return out.select(
+        "run_id",
+        F.coalesce("reports", F.lit(False)).alias("reports"),
+        F.coalesce("bad_kept", F.lit(False)).alias("bad_kept"),
+        passed.alias("dominant_pass"),
+    )
+
+
+def dominant_from_counts(counts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Top own account (ties: smallest), its share and the pass flag, from
+    (run_id, own_account, n) counts; one row per run of ``runs``."""
+    per_run = counts.groupBy("run_id").agg(
+        F.min_by("own_account", F.struct(-F.col("n"), F.col("own_account"))).alias("top"),
+        (F.max("n") / F.sum("n")).alias("share"),
+    )
+    out = runs.join(per_run, "run_id", "left")
+    passed = F.coalesce((F.col("share") >= DOMINANT_SHARE) & (F.col("top") == F.col("requested")), F.lit(False))
+    return out.select("run_id", "top", "share", "requested", passed.alias("pass"))
+
+
+def wallet_ledger(rows: DataFrame, requests: DataFrame, history: DataFrame | None = None,
+                  materialize: bool = True):
     """Validated, deduplicated ledger rows of every wallet run.
 
     Returns ``(ledger_rows, rejects)``; ``rejects`` holds one row per failed run
     with its reason. ``history`` (the stored ledger) removes rows stored before.
+
+    Every decision is an aggregate into a small per-file or per-run table:
+    the date pattern and id presence per file, the month alignment per run,
+    then statuses, dominant account and bad amounts per run from one grid
+    aggregate of the aligned rows. The rows themselves flow through one chain
+    of joins against those tables, then the keep-last aggregate and the
+    anti join against stored rows.
     """
     runs = requests_for(requests, PROVIDER)
     raw = rows.join(runs, "run_id")
-    no_ids = files_without_ids(raw)
-    base = dated(cleaned(raw.where(~is_blank("txn_date"))))
+    files = file_decisions(raw)
+    base = with_elected_dates(cleaned(raw.where(~is_blank("txn_date"))), files)
+    if materialize:
+        # Cut the lineage once: every later step reads these cleaned, dated
+        # rows instead of re-deriving them (reliable checkpoint in the shared
+        # checkpoint folder, so a lost executor does not lose them).
+        checkpoint_root(base.sparkSession)
+        base = base.checkpoint(eager=True)
 
-    unparsed = base.where(F.col("pattern").isNull()).select("run_id").distinct().withColumn(
-        "reason", F.lit("no date pattern fits a file")
+    is_txn = F.col("file_of") == TXN_FILE
+    is_comms = F.col("file_of") == COMMS_FILE
+    per_run = base.groupBy("run_id").agg(
+        F.count_if(is_comms).alias("n_comms"),
+        F.collect_set(F.when(is_txn, F.col("month"))).alias("_txn_months"),
+        F.collect_set(F.when(is_comms, F.add_months("month", -1))).alias("_comms_months"),
+        F.max(F.col("pattern_no").isNull()).alias("unparsed"),
     )
-    alignment = month_alignment(base)
-    month_rejects = alignment.where("months_rejected").select("run_id").withColumn(
-        "reason", F.lit("fewer than three shared months")
+    shared = F.array_intersect("_txn_months", "_comms_months")
+    alignment = per_run.select(
+        "run_id", "unparsed",
+        (F.col("n_comms") > 0).alias("has_comms"),
+        shared.alias("shared_months"),
+        ((F.col("n_comms") > 0) & (F.size(shared) < MIN_SHARED_MONTHS)).alias("months_rejected"),
     )
-    aligned = align_commissions(base, alignment)
-    dominant = dominant_accounts(aligned, runs.withColumnRenamed("acc_number", "requested"))
-    dominant_rejects = (
-        dominant.join(alignment.where("not months_rejected").select("run_id"), "run_id")
-        .where(~F.col("pass")).select("run_id").withColumn("reason", F.lit("dominant account check failed"))
+    aligned = align_commissions(base, alignment.drop("unparsed"))
+    checks = run_checks(aligned, runs.withColumnRenamed("acc_number", "requested"))
+
+    verdict = alignment.join(checks, "run_id", "right")
+    reason = (
+        F.when(F.coalesce(F.col("unparsed"), F.lit(False)), F.lit("no date pattern fits a file"))
+        .when(F.coalesce(F.col("months_rejected"), F.lit(False)), F.lit("fewer than three shared months"))
+        .when(~F.col("dominant_pass"), F.lit("dominant account check failed"))
+        .when(F.col("bad_kept"), F.lit("amount is not a number"))
     )
-    kept = dedup_keep_last(keep_successful(aligned))
-    bad_rejects = kept.where("bad").select("run_id").distinct().withColumn("reason", F.lit("amount is not a number"))
+    verdict = verdict.select("run_id", "reports", reason.alias("reason"))
+    rejects = verdict.where(F.col("reason").isNotNull()).select("run_id", "reason")
 
-    rejects = unparsed.unionByName(month_rejects).unionByName(dominant_rejects).unionByName(bad_rejects)
-    failed = rejects.select("run_id").distinct()
-    good = kept.join(failed, "run_id", "left_anti")
-    ledger_rows = to_ledger(good, no_ids)
+    good = aligned.join(verdict.where(F.col("reason").isNull()).select("run_id", "reports"), "run_id")
+    good = good.where(~F.col("reports") | F.coalesce(F.col("status").contains("Successful"), F.lit(False)))
+    kept = dedup_keep_last(good.drop("reports"))
+    ledger_rows = to_ledger_rows(kept)
     if history is not None:
         ledger_rows = rows_not_in(history, ledger_rows, LEDGER_KEY)
     return ledger_rows, rejects
+
+
+def to_ledger_rows(rows: DataFrame) -> DataFrame:
+    """Ledger columns for kept wallet rows (``has_ids`` says whether the
+    row's file carries provider ids; otherwise ids are synthesized)."""
+    whole = A.truncate_whole("amount_c")
+    debit, credit = A.split_signed(whole)
+    txn_id = F.when(~F.col("has_ids"), synthetic_txn_id("txn_ts", "amount_c", "acc_number")).otherwise(F.col("txn_id"))
+    return rows.select(
+        "run_id", "stmt_id", "row_no",
+        F.lit(PROVIDER).alias("acc_prvdr_code"),
+        "acc_number",
+        txn_id.alias("txn_id"),
+        F.col("txn_ts").alias("txn_date"),
+        F.col("label").alias("txn_type"),
+        debit.alias("dr_amt"),
+        credit.alias("cr_amt"),
+        F.when(F.col("label") == BATCH_TRANSFER, whole).otherwise(F.lit(0).cast(A.MONEY)).cast(A.MONEY).alias("comms"),
+        F.lit(False).alias("is_float"),
+        F.col("balance_c").alias("balance"),
+    )
