@@ -44,3 +44,29 @@ def test_similarity_cases(spark):
     df = spark.createDataFrame([("amani shop", "amani stop"), ("amani shop", "amani kiosk")], "a string, b string")
     got = [r.s for r in df.select(BK.name_similarity(BK.token_sorted(df.a), BK.token_sorted(df.b)).alias("s")).collect()]
     assert got == [90, 67]
+
+
+def test_report_commission_total(spark):
+    # Made-up commission report: two TOTAL rows on page one.
+    lines = spark.createDataFrame(
+        [
+            ("r9-c", 1, 0, "Monthly agent report of April 2024"),
+            ("r9-c", 1, 1, "Cash In 10 1,000 10"),
+            ("r9-c", 1, 2, "TOTAL 10 1,000 1,010"),
+            ("r9-c", 1, 3, "TOTAL 5 500 5"),
+            ("r9-c", 2, 0, "TOTAL 5 500 999"),
+        ],
+        "stmt_id string, page_no int, line_no int, text string",
+    )
+    row = BK.report_commissions(lines).first()
+    assert str(row.txn_date) == "2024-04-30 00:00:00"
+    assert float(row.amount) == 1015.0 and float(row.balance) == 0.0
+
+
+def test_bank_ledger_runs_are_clean(spark, sf001):
+    ledger, rejects = BP.rbok_ledger_with_rejects(spark, sf001)
+    rejected = {r.run_id for r in rejects.collect()}
+    rows = ledger.collect()
+    assert rows and not ({r.run_id for r in rows} & rejected)
+    assert all(r.dr_amt >= 0 and r.cr_amt >= 0 and r.balance >= 0 for r in rows)
+    assert all(r.dr_amt == 0 or r.cr_amt == 0 for r in rows)
