@@ -166,3 +166,96 @@ def stitch_pages(cells: DataFrame) -> DataFrame:
         .join(header, ["stmt_id", "col_no"], "left")
         .select("stmt_id", (F.col("_offset") + F.col("_within")).cast("bigint").alias("seq"), "col_no", "header", "text")
     )
+
+
+def _money(text: Column) -> Column:
+    from ledgerline.functions.amounts import clean_amount
+
+    return clean_amount(text)
+
+
+def continuity_hits(a: Column, b: Column, pa: Column, pb: Column) -> Column:
+    """How many of the four balance identities hold for a pair of adjacent
+    rows (previous amount/balance ``pa``/``pb``), each value rounded half-even
+    to a whole number."""
+    a, b, pa, pb = (F.bround(x, 0) for x in (a, b, pa, pb))
+    conds = (pb - pa == b, pb + a == b, b - a == pb, pb + pa == b)
+    return sum(F.when(F.coalesce(c, F.lit(False)), 1).otherwise(0) for c in conds)
+
+
+def balance_columns(cells: DataFrame, roles: DataFrame, min_margin: int = 12, block_rows: int = 10_000) -> DataFrame:
+    """Per statement: the leftmost column holding no other role whose
+    balance-continuity score with the amount column, over all pairs but the
+    one ending on the last row, exceeds ``n - min_margin`` (and is positive),
+    ``n`` being the number of data rows."""
+    from ledgerline.operators.sequence import previous_values
+
+    body = data_rows(cells)
+    amount_col = roles.where(F.col("role") == "amount").select("stmt_id", F.col("col_no").alias("_acol"))
+    taken = roles.where(F.col("col_no").isNotNull()).select("stmt_id", "col_no")
+    amounts = body.join(amount_col, "stmt_id").where(F.col("col_no") == F.col("_acol")).select(
+        *ROW, _money(F.col("text")).alias("a"))
+    candidates = body.join(taken, ["stmt_id", "col_no"], "left_anti").select(
+        "stmt_id", "row_no", "col_no", _money(F.col("text")).alias("b"))
+    pairs = candidates.join(amounts, ROW)
+    paired = previous_values(pairs, ["stmt_id", "col_no"], ["row_no"], F.floor(F.col("row_no") / block_rows),
+                             ["a", "b"], "p")
+    stats = body.groupBy("stmt_id").agg(F.count_distinct("row_no").alias("n"), F.max("row_no").alias("_last"))
+    scored = paired.join(stats, "stmt_id").where(F.col("row_no") < F.col("_last")).groupBy("stmt_id", "col_no", "n").agg(
+        F.sum(F.when(F.col("pa").isNotNull() & F.col("pb").isNotNull() & F.col("a").isNotNull() & F.col("b").isNotNull(),
+                     continuity_hits(F.col("a"), F.col("b"), F.col("pa"), F.col("pb"))).otherwise(0)).alias("score")
+    )
+    passing = scored.where((F.col("score") > F.col("n") - min_margin) & (F.col("score") > 0))
+    return passing.groupBy("stmt_id").agg(F.min("col_no").alias("col_no"))
+
+
+def scan_ledger(cells: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ledger rows of scanned wallet statements, and rejected statements.
+
+    Column roles and the balance column are discovered per statement; dates
+    are repaired from neighbouring rows; amounts are cleaned (repeated minus
+    signs collapse); sides follow the type (listed types) or the sign; the
+    commission is the operator tariff for the type, net of a 10% withholding
+    tax because scans report no tax.
+    """
+    from ledgerline.functions.amounts import MONEY, split_signed
+    from ledgerline.functions.tariffs import umtn_fee
+    from ledgerline.operators.workbook import WITHHOLDING_RATE, sides_by_type
+    from ledgerline.session import checkpoint_root
+
+    page = first_page_cells(cells)
+    checkpoint_root(cells.sparkSession)
+    roles, role_rejects = column_roles(page)
+    roles = roles.checkpoint(eager=True)
+    balance = balance_columns(page, roles).withColumn("role", F.lit("balance"))
+    wide_roles = roles.where(F.col("col_no").isNotNull()).select("stmt_id", "role", "col_no").unionByName(balance)
+    dates = repaired_dates(page, roles)
+    body = data_rows(page).join(wide_roles, ["stmt_id", "col_no"])
+    per_row = body.groupBy(*ROW).agg(
+        *[F.max(F.when(F.col("role") == r, F.col("text"))).alias(r) for r in ["txn_type", "amount", "balance"]]
+    )
+    complete = roles.groupBy("stmt_id").agg(F.count("col_no").alias("_found")).where("_found = 3").select("stmt_id")
+    has_balance = balance.select("stmt_id")
+    rows = per_row.join(complete, "stmt_id", "left_semi").join(has_balance, "stmt_id", "left_semi").join(dates, ROW, "left")
+    run_id = F.substring_index(F.col("stmt_id"), "/", 1)
+    label = type_label(F.col("txn_type"))
+    amount = _money(F.col("amount"))
+    zero = F.lit(0).cast(MONEY)
+    fee = F.coalesce(umtn_fee(F.abs(amount), label, F.lit("")), zero)
+    rate = F.lit(WITHHOLDING_RATE).cast("decimal(2,1)")
+    debit, credit = sides_by_type(amount, label)
+    reqs = requests.select("run_id", "acc_prvdr_code")
+    out = rows.withColumn("run_id", run_id).join(reqs, "run_id", "left").select(
+        "run_id", "stmt_id", "row_no",
+        F.coalesce(F.col("acc_prvdr_code"), F.lit("UMTN")).alias("acc_prvdr_code"),
+        account_from_path(F.col("stmt_id")).alias("acc_number"),
+        F.col("txn_date").cast("timestamp_ntz").alias("txn_date"),
+        label.alias("txn_type"),
+        debit.alias("dr_amt"), credit.alias("cr_amt"),
+        (fee - fee * rate).cast(MONEY).alias("comms"),
+        F.lit(False).alias("is_float"),
+        _money(F.col("balance")).alias("balance"),
+    )
+    no_balance = roles.select("stmt_id").distinct().join(has_balance, "stmt_id", "left_anti").withColumn(
+        "reason", F.lit("no balance column"))
+    return out, role_rejects.unionByName(no_balance)
