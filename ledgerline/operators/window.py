@@ -11,10 +11,13 @@ from ledgerline.sources.tables import ACCOUNT
 def distinct_refs(ledger: DataFrame) -> DataFrame:
     """One row per ``ref_id``: stored copies of a staging row count once.
 
-    Copies are identical rows, so any survivor will do. The shuffle is hashed
-    on ``ref_id``, which is spread evenly even when one account is hot.
+    Copies are identical whole rows, so a plain distinct over the projected
+    columns removes them. Unlike keeping the first row per ``ref_id`` (a
+    sort-based aggregate over every row), distinct is a hash aggregate with
+    a map-side combine, and its shuffle is hashed on all columns, which
+    spreads evenly even when one account is hot.
     """
-    return ledger.dropDuplicates(["ref_id"])
+    return ledger.distinct()
 
 
 def window_cutoff(last_txn: Column, days: int) -> Column:
