@@ -3,7 +3,7 @@ commissions for runs that report none, and withholding tax."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import amounts as A
@@ -100,3 +100,37 @@ def workbook_ledger(rows: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
         F.col("balance_c").alias("balance"),
     )
     return ledger, rejects
+
+
+# Second scanned layout: commission and tax arrive as rows of their own,
+# sharing the transaction id of the row they belong to.
+COMMISSION_ROW_TYPE = "COMMISSIONING"
+TAX_ROW_TYPE = "CUSTOM_WITHHOLDING_TAX"
+# Rows whose type contains one of these earn the paired commission.
+PAIRED_TYPE_PARTS = ["CASH_IN", "CASH_OUT", "PAYMENT"]
+
+
+def pair_commissions(rows: DataFrame, amount: str = "amount_u", order: str = "row_no",
+                     run_key: str = "run_id") -> DataFrame:
+    """``comms_p``: each cash-in, cash-out or payment row gets the amount of
+    the last (by ``order``) commissioning row of its transaction id, else 0;
+    other rows get 0. Commission and tax rows are then dropped.
+
+    The pairing is one window per (run, transaction id), which is spread
+    over many keys even inside one huge run; rows without an id pair with
+    nothing. The commission stays gross: the tax rows are not subtracted.
+    """
+    txn_type = F.col("txn_type")
+    is_comm = F.coalesce(txn_type == COMMISSION_ROW_TYPE, F.lit(False))
+    earns = None
+    for part in PAIRED_TYPE_PARTS:
+        hit = F.coalesce(txn_type.contains(part), F.lit(False))
+        earns = hit if earns is None else earns | hit
+    per_txn = Window.partitionBy(run_key, "txn_id")
+    last_comm = F.max_by(F.when(is_comm, F.col(amount)), F.when(is_comm, F.col(order))).over(per_txn)
+    zero = F.lit(0).cast(A.MONEY)
+    paired = F.when(earns & F.col("txn_id").isNotNull(), F.coalesce(last_comm, zero)).otherwise(zero)
+    return (
+        rows.withColumn("comms_p", paired.cast(A.MONEY))
+        .where(~F.coalesce(txn_type.isin(COMMISSION_ROW_TYPE, TAX_ROW_TYPE), F.lit(False)))
+    )
