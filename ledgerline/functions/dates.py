@@ -80,5 +80,5 @@ def offset_to_wall_time(c: str | Column, zone: str = KIGALI) -> Column:
 def epoch_to_wall_time(c: str | Column, zone: str = KIGALI) -> Column:
     """Wall-clock time in ``zone`` of epoch seconds, whole seconds."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc = F.timestampadd("SECOND", _c(c).try_cast("bigint"), epoch)
+    utc = F.timestamp_add("SECOND", _c(c).try_cast("bigint"), epoch)
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
