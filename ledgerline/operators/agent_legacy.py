@@ -18,6 +18,7 @@ from ledgerline.functions.dates import epoch_to_wall_time
 from ledgerline.functions.text import first_match
 from ledgerline.operators.agent import PROVIDER, rebuild_balances
 from ledgerline.operators.statements import keep_last
+from ledgerline.sources.files import headed_rows
 
 ZONE = "Africa/Kampala"
 
@@ -50,27 +51,9 @@ BALANCE_MARKER = "balance"
 STAGING_KEY = ["run_id", "merchant_num", "time", "amount", "transaction_id"]
 
 
-def _fields(text: Column) -> Column:
-    schema = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
-    parsed = F.from_csv(text, schema)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
-
-
 def csv_rows(lines: DataFrame) -> DataFrame:
-    """Headed CSV lines (``run_id, path, line_no, row_no, text``) to one row
-    per data line with the named fields; each file's first line is its
-    header, so columns may come in any order."""
-    parsed = lines.withColumn("_f", _fields(F.col("text")))
-    headers = parsed.where(F.col("line_no") == 0).select("run_id", "path", F.col("_f").alias("_h"))
-    body = parsed.where(F.col("line_no") > 0).join(headers, ["run_id", "path"])
-    trimmed_header = F.transform("_h", lambda h: F.trim(h))
-    # A header that is absent has position 0, which element_at rejects.
-    picked = [
-        F.when(F.array_position(trimmed_header, name) > 0,
-               F.element_at("_f", F.array_position(trimmed_header, name).cast("int"))).alias(field)
-        for name, field in HEADERS.items()
-    ]
-    return body.select("run_id", "path", "row_no", *picked)
+    """Legacy statement lines to one row per data line with named fields."""
+    return headed_rows(lines, HEADERS, MAX_COLUMNS)
 
 
 def kept_rows(rows: DataFrame) -> DataFrame:
