@@ -238,10 +238,13 @@ def scan_ledger(cells: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
     has_balance = balance.select("stmt_id")
     rows = per_row.join(complete, "stmt_id", "left_semi").join(has_balance, "stmt_id", "left_semi").join(dates, ROW, "left")
     run_id = F.substring_index(F.col("stmt_id"), "/", 1)
-    label = type_label(F.col("txn_type"))
-    amount = _money(F.col("amount"))
     zero = F.lit(0).cast(MONEY)
-    fee = F.coalesce(umtn_fee(F.abs(amount), label, F.lit("")), zero)
+    # Label, amount and tariff fee each get their own projection and are
+    # referenced by name below, so the long tariff expression is generated
+    # once instead of once per use.
+    rows = rows.withColumn("_label", type_label(F.col("txn_type"))).withColumn("_amount", _money(F.col("amount")))
+    rows = rows.withColumn("_fee", F.coalesce(umtn_fee(F.abs(F.col("_amount")), F.col("_label"), F.lit("")), zero))
+    label, amount, fee = F.col("_label"), F.col("_amount"), F.col("_fee")
     rate = F.lit(WITHHOLDING_RATE).cast("decimal(2,1)")
     debit, credit = sides_by_type(amount, label)
     reqs = requests.select("run_id", "acc_prvdr_code")
