@@ -218,7 +218,7 @@ def scan_ledger(cells: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
     commission is the operator tariff for the type, net of a 10% withholding
     tax because scans report no tax.
     """
-    from ledgerline.functions.amounts import MONEY, split_signed
+    from ledgerline.functions.amounts import MONEY
     from ledgerline.functions.tariffs import umtn_fee
     from ledgerline.operators.workbook import WITHHOLDING_RATE, sides_by_type
     from ledgerline.session import checkpoint_root

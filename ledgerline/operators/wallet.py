@@ -12,7 +12,7 @@ from ledgerline.functions.dates import WALLET_DATE_PATTERNS, is_blank, parse_tim
 from ledgerline.sources.tables import LEDGER_KEY
 from ledgerline.operators.joins import rows_not_in
 from ledgerline.session import checkpoint_root
-from ledgerline.operators.statements import elect_date_format, keep_last, keep_successful, month_of
+from ledgerline.operators.statements import elect_date_format, keep_last, month_of
 
 TXN_FILE = "txn_stmt"
 COMMS_FILE = "comms_stmt"

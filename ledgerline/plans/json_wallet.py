@@ -7,7 +7,6 @@ returns a lazy DataFrame; ``*_SQL`` constants state the same results in SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import offset_to_wall_time
 from ledgerline.operators import json_statements as JS

@@ -1,6 +1,5 @@
 """Agent statement jobs against SQL, and the worked balance case."""
 
-import datetime as dt
 from decimal import Decimal
 
 import pytest

@@ -1,6 +1,5 @@
 """Ledger reports against SQL, plus checks of the approximate reports."""
 
-import duckdb
 import pytest
 
 from ledgerline.plans import ledger_reports as R
