@@ -10,6 +10,7 @@ from ledgerline.llm.decontamination import contamination
 from ledgerline.llm.exact_dedup import exact_duplicates
 from ledgerline.llm.labelled import fold
 from ledgerline.llm.licenses import license_statements
+from ledgerline.llm.line_dedup import line_report
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.session import new_work_dir
@@ -68,3 +69,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of each document match earlier lines of any document."""
+    return line_report(read_table(spark, folder, "documents"))
