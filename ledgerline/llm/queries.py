@@ -11,6 +11,7 @@ from ledgerline.llm.exact_dedup import exact_duplicates
 from ledgerline.llm.labelled import fold
 from ledgerline.llm.licenses import license_statements
 from ledgerline.llm.line_dedup import line_report
+from ledgerline.llm.near_dedup import near_duplicates
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.session import new_work_dir
@@ -74,3 +75,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of each document match earlier lines of any document."""
     return line_report(read_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and which one stays."""
+    return near_duplicates(read_table(spark, folder, "documents")).drop("text_digest")
