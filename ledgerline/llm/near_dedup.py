@@ -97,6 +97,27 @@ def within_band(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.nda
     return out
 
 
+def anchored_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """An upper bound of the edit distance, exact for edits that stand apart: runs of three
+    words that occur once in each text are matched, and all between them is replaced."""
+    if min(len(a), len(b)) < 3:
+        return max(len(a), len(b))
+    runs = [x[:-2] * 1_000_003 + x[1:-1] * 8_191 + x[2:] for x in (a, b)]
+    (one, at_a, n_a), (other, at_b, n_b) = (np.unique(x, return_index=True, return_counts=True) for x in runs)
+    _, i, j = np.intersect1d(one[n_a == 1], other[n_b == 1], assume_unique=True, return_indices=True)
+    i, j = at_a[n_a == 1][i], at_b[n_b == 1][j]
+    i, j = i[np.argsort(i)], j[np.argsort(i)]
+    same = a[i] == b[j]
+    same &= (a[i + 1] == b[j + 1]) & (a[i + 2] == b[j + 2])
+    i, j = i[same], j[same]
+    if not len(i):
+        return max(len(a), len(b))
+    rising = np.concatenate([[True], j[1:] > np.maximum.accumulate(j)[:-1]])
+    i, j = i[rising], j[rising]
+    di, dj = np.diff(np.append(i, len(a))), np.diff(np.append(j, len(b)))
+    return int(max(i[0], j[0]) + (np.maximum(di, dj) - np.minimum(3, np.minimum(di, dj))).sum())
+
+
 def similar(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
     """Whether each pair's edit distance is at most (1 - similarity) of the longer text's words."""
     out, open_pairs = np.zeros(len(pairs), bool), []
@@ -104,6 +125,9 @@ def similar(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np
         allowed = int((1 - similarity) * max(len(a), len(b)) + 1e-9)
         if abs(len(a) - len(b)) > allowed:
             continue
+        if anchored_distance(a, b) <= allowed:
+            out[i] = True
+            continue
         values, which = np.unique(np.concatenate([a, b]), return_inverse=True)
         shared = np.minimum(np.bincount(which[: len(a)], minlength=len(values)), np.bincount(which[len(a) :], minlength=len(values))).sum()
         if max(len(a), len(b)) - shared > allowed:  # each word without a partner costs an edit
@@ -116,11 +140,12 @@ def similar(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np
         differ = np.flatnonzero(a[len(a) - short :][::-1] != b[len(b) - short :][::-1])
         tail = int(differ[0]) if len(differ) else short
         open_pairs.append((allowed, i, a[: len(a) - tail], b[: len(b) - tail]))
-    for limit in (8, 32, None):  # most near copies need few edits and so a narrow band
+    limit = 8  # the band widens only for pairs that need it
+    while open_pairs:
         left = []
-        open_pairs.sort(key=lambda p: (p[0] if limit is None else 0, len(p[2])))
+        open_pairs.sort(key=lambda p: (min(limit, p[0]), len(p[2])))
         while open_pairs:
-            band = max(1, open_pairs[-1][0] if limit is None else min(limit, open_pairs[-1][0]))
+            band = max(1, min(limit, open_pairs[-1][0]))
             size = max(1, min(256, 2_000_000 // (2 * band + 2 + len(open_pairs[-1][2]))))
             some, open_pairs = open_pairs[-size:], open_pairs[:-size]
             found = within_band([(a, b) for _, _, a, b in some], band)
@@ -129,7 +154,7 @@ def similar(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np
                     out[pair[1]] = distance <= pair[0]
                 elif band < pair[0]:
                     left.append(pair)
-        open_pairs = left
+        open_pairs, limit = left, 4 * limit
     return out
 
 
