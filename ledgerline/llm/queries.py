@@ -13,6 +13,7 @@ from ledgerline.llm.licenses import license_statements
 from ledgerline.llm.line_dedup import line_report
 from ledgerline.llm.near_dedup import near_duplicates
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.repeated_passages import remove_repeated_passages
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import read_table
@@ -80,3 +81,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, and which one stays."""
     return near_duplicates(read_table(spark, folder, "documents")).drop("text_digest")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occurred before."""
+    left = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
