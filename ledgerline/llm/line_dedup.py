@@ -1,9 +1,9 @@
 """Repeated and nearly repeated lines, as an exact set-similarity join.
 
 A line is the set of its words, ordered from rare to frequent. Two sets that
-reach the wanted Jaccard similarity must share a word within short prefixes
-of that order, so only prefixes are joined. Lengths and the places of the
-shared word rule out most pairs; the rest are compared in full. Equal sets
+reach the wanted Jaccard similarity must share several words within short
+prefixes of that order, so only prefixes are joined. Lengths and the places
+of shared words rule out most pairs; the rest are compared in full. Equal sets
 are first brought together, so copies never meet in pairs.
 """
 
@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import words
+from ledgerline.llm.words import NOT_A_WORD, words
 from ledgerline.session import new_work_dir
 
-RARITY_BUCKETS = 1 << 13  # hashed word counts: the table of frequencies has this size whatever the corpus's
+RARITY_BUCKETS = 1 << 17  # hashed word counts: the table of frequencies has this size whatever the corpus's
 CLASS_BITS = 5  # log2 of a frequency; a token's other bits are its word's hash
 
+PREFIX_SHARED = 3  # words that the prefixes of a pair must share; each one more lengthens them by a word
+
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -25,13 +27,17 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), NOT_A_WORD), "")
+
+
 def _bucket(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(RARITY_BUCKETS))
+    return F.xxhash64(word).bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")
 
 
 def word_order(docs: DataFrame) -> Column:
     """How frequent each bucket of words is in all documents, as a constant array of log2 counts."""
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy(_bucket(F.col("word")).alias("bucket")).count()
+    counts = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(_bucket(F.col("word")).alias("bucket")).count()
     found = {r["bucket"]: min(r["count"].bit_length(), 2**CLASS_BITS - 1) for r in counts.collect()}  # RARITY_BUCKETS rows at most
     return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(RARITY_BUCKETS))), ",").cast("array<long>")
 
@@ -39,8 +45,8 @@ def word_order(docs: DataFrame) -> Column:
 def tokens(line: Column, order: Column) -> Column:
     """The distinct words of a line as numbers, rare ones first."""
     low = 63 - CLASS_BITS
-    number = lambda w: F.shiftleft(F.get(order, _bucket(w)), low).bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit(2**low - 1)))
-    return F.array_sort(F.array_distinct(F.transform(words(line), number)))
+    number = lambda w: F.shiftleft(F.get(order, _bucket(w)), low).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 64 - low))
+    return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
 
 def _saved(df: DataFrame, path: str) -> DataFrame:
@@ -65,7 +71,7 @@ def removed_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = _saved(
         docs.select(*of_document, F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
         .select(*_DOCUMENT, "line_no", tokens(F.col("line"), order).alias("tokens")).where(n > 0)
-        .select(*_DOCUMENT, "line_no", F.xxhash64("tokens").alias("line_set"), n.alias("n"), F.slice("tokens", F.lit(1), (n - shortest(n) + 1).cast("int")).alias("prefix")),
+        .select(*_DOCUMENT, "line_no", F.xxhash64("tokens").alias("line_set"), n.alias("n"), F.slice("tokens", F.lit(1), F.least(n, n - shortest(n) + PREFIX_SHARED).cast("int")).alias("prefix")),
         f"{work}/lines",
     )
     place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash", "line_no")
@@ -73,14 +79,15 @@ def removed_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     prefixes = sets.where(F.col("n") >= 1 / (1 - similarity + 1e-9) - 1).select("line_set", "n", F.posexplode("prefix").alias("at", "token"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
-    shared = 1 + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) - 1
+    shared = F.least("a.at", "b.at") + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))  # at most
     needed = (F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9
     pairs = _saved(
         a.join(
             b,
             (F.col("a.token") == F.col("b.token")) & (F.col("a.line_set") < F.col("b.line_set"))
             & (F.col("a.n") >= shortest(F.col("b.n"))) & (F.col("b.n") >= shortest(F.col("a.n"))) & (shared >= needed),
-        ).select(F.col("a.line_set").alias("one"), F.col("b.line_set").alias("other")).distinct(),
+        ).groupBy(F.col("a.line_set").alias("one"), F.col("b.line_set").alias("other"))
+        .agg(F.count("*").alias("words"), F.min(F.least("a.n", "b.n")).alias("n")).where(F.col("words") >= F.least(F.lit(PREFIX_SHARED), shortest(F.col("n")))).select("one", "other"),
         f"{work}/pairs",
     )
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("line_set")).distinct()
