@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +72,11 @@ def seen_before(passages: list[bytes], starts: np.ndarray, priority: np.ndarray,
             same[left] = data[at[left] + i] == data[at[left + 1] + i]
     else:  # a frequent key: too long for one suffix sort, so its strings are sorted as they are
         strings = np.lib.stride_tricks.sliding_window_view(data, length)
-        _, which = np.unique(np.ascontiguousarray(strings[starts]).view(f"V{length}").ravel(), return_inverse=True)
+        which, used = np.empty(len(starts), np.int64), 0
+        for byte in np.unique(data[starts]):  # equal strings start alike, so memory holds a share at a time
+            some = np.flatnonzero(data[starts] == byte)
+            found, names = np.unique(strings[starts[some]].view(f"V{length}").ravel(), return_inverse=True)
+            which[some], used = names + used, used + len(found)
         order = np.argsort(which, kind="stable")
         same = which[order[1:]] == which[order[:-1]]
     begins = np.flatnonzero(np.concatenate([[True], ~same]))
@@ -157,9 +162,17 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
         places = np.stack([table["text_digest"].to_numpy(), table["start"].to_numpy()], axis=1)
         table = table.take(np.unique(places, axis=0, return_index=True)[1])  # rows repeated whole give theirs twice
         digest, start = table["text_digest"].to_numpy(), table["start"].to_numpy()
-        bodies = table["passage"].to_pylist()
-        doc_id = np.array([float("inf") if i is None else i for i in table["doc_id"].to_pylist()], object)
-        order = np.array(sorted(range(len(bodies)), key=lambda i: (doc_id[i], digest[i], start[i])))
+        length_of = pc.binary_length(table["passage"]).to_numpy()
+        doc_id = table["doc_id"].to_numpy(zero_copy_only=False)
+        order = np.lexsort((start, digest, np.nan_to_num(doc_id), table["doc_id"].is_null().to_numpy()))
+        text = table["passage"].combine_chunks().dictionary_encode().indices.to_numpy()
+        new = np.zeros(len(start), bool)
+        new[order[np.unique(text[order], return_index=True)[1]]] = True  # the first of equal passages; in others every string occurred before
+        equal = pa.table({"text_digest": digest[~new], "first": start[~new], "last": (start + length_of - length)[~new]})
+        priority = np.empty(len(start), np.int64)
+        priority[order] = np.arange(len(start))
+        digest, start, order = digest[new], start[new], np.argsort(priority[new])
+        bodies = table["passage"].filter(pa.array(new)).to_pylist()
         sizes = np.fromiter(map(len, bodies), np.int64, len(bodies))
         counts = sizes - length + 1
         which = np.repeat(np.arange(len(bodies)), counts)
@@ -173,7 +186,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
         begins = np.flatnonzero(new)
         ends = np.append(begins[1:], len(which))[: len(begins)] - 1
         of = which[begins]
-        return pa.table({"text_digest": digest[of], "first": start[of] + offset[begins], "last": start[of] + offset[ends]})
+        return pa.concat_tables([equal, pa.table({"text_digest": digest[of], "first": start[of] + offset[begins], "last": start[of] + offset[ends]})])
 
     chosen = texts.join(wanted, "text_digest").where(F.col("doc_id").eqNullSafe(F.col("of.doc_id"))).select("doc_id", "text", "text_digest", "keys")
     id_type = texts.schema["doc_id"].dataType.simpleString()
