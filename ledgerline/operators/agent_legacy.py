@@ -31,7 +31,6 @@ HEADERS = {
     "Time": "time",
     "Service": "service",
 }
-MAX_COLUMNS = 12
 
 # Description text of per-transaction commission notices, which are dropped
 # (case-sensitive; the last one has two spaces before the colon).
@@ -53,7 +52,7 @@ STAGING_KEY = ["run_id", "merchant_num", "time", "amount", "transaction_id"]
 
 def csv_rows(lines: DataFrame) -> DataFrame:
     """Legacy statement lines to one row per data line with named fields."""
-    return headed_rows(lines, HEADERS, MAX_COLUMNS)
+    return headed_rows(lines, HEADERS)
 
 
 def kept_rows(rows: DataFrame) -> DataFrame:

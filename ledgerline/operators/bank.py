@@ -108,7 +108,7 @@ def holder_names(lines: DataFrame) -> DataFrame:
     )
     labelled = F.col("norm").contains("account name :") & F.coalesce(F.col("prev").contains("account number :"), F.lit(False))
     joined = F.concat(F.col("norm"), F.coalesce(F.col("next"), F.lit("")))
-    from_labelled = F.split(_cut_before_first(joined, STATEMENT_NAME_ENDS), ":").getItem(1)
+    from_labelled = F.split(_cut_before_first(joined, STATEMENT_NAME_ENDS), ":", 2).getItem(1)
     report = F.concat_ws(" ", F.col("norm"), F.coalesce(F.col("next"), F.lit("")))
     after_for = F.expr("substr(__r__, instr(__r__, 'for') + 3)".replace("__r__", "concat_ws(' ', norm, coalesce(next, ''))"))
     name = (

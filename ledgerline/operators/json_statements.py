@@ -41,7 +41,9 @@ SNAKE = {
 
 def parse_bodies(bodies: DataFrame, body: str = "body") -> DataFrame:
     """Add ``records`` (null when the body is not a JSON array of objects)."""
-    return bodies.withColumn("records", F.from_json(F.col(body), BODY, {"mode": "PERMISSIVE"}))
+    text, records = F.regexp_replace(body, r"^\s+|\s+$", ""), F.from_json(F.col(body), BODY, {"mode": "PERMISSIVE"})
+    array = text.startswith("[") & text.endswith("]") & F.json_array_length(body).isNotNull()
+    return bodies.withColumn("records", F.when(array & ~F.exists(records, lambda r: r.isNull()), records))
 
 
 def explode_records(bodies: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -99,7 +99,8 @@ def is_scan_type(text: Column) -> Column:
 
 
 def is_negative_number(text: Column) -> Column:
-    return F.trim(text).try_cast("double") < 0
+    number = F.trim(text)
+    return number.rlike(r"^-(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$") & (number.try_cast("double") < 0)
 
 
 def column_roles(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
