@@ -17,9 +17,13 @@ from ledgerline.sources import store
 from ledgerline.sources.tables import ACCOUNT, LEDGER_COLUMNS, LEDGER_KEY, ledger
 
 
+# What a report reads of the ledger; ref_id tells stored copies of a row apart.
+BALANCE_COLUMNS = [*ACCOUNT, "ref_id", "txn_date", "cr_amt", "dr_amt", "balance"]
+
+
 def ledger_balance_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose balance does not follow from the account's previous row."""
-    return LC.balance_breaks(distinct_refs(ledger(spark, base_dir)))
+    return LC.balance_breaks(distinct_refs(ledger(spark, base_dir, BALANCE_COLUMNS)))
 
 
 def duplicate_ledger_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +55,7 @@ def latest_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_account_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account and month: counts, totals, float purchases, month-end balance."""
-    return LC.monthly_summary(distinct_refs(ledger(spark, base_dir)))
+    return LC.monthly_summary(distinct_refs(ledger(spark, base_dir, [*BALANCE_COLUMNS, "comms", "is_float"])))
 
 
 def order_statement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def order_statement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resample_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap-filled daily series per account over its whole history."""
-    return LC.daily_series(distinct_refs(ledger(spark, base_dir)))
+    return LC.daily_series(distinct_refs(ledger(spark, base_dir, [*BALANCE_COLUMNS, "comms"])))
 
 
 def new_ledger_rows(spark: SparkSession, base_dir: str) -> DataFrame:

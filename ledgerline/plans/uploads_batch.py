@@ -176,7 +176,8 @@ def process_batch(spark: SparkSession, base_dir: str, work_dir: str | None = Non
     failed_json = bad_rows.select(
         "run_id", "reason", F.lit("transform").alias("stage"),
         F.to_json(F.struct(*[F.col(c) for c in STAGED_COLUMNS + ["ref_id"]])).alias("row_json"))
-    rejects_out = rejects.join(failed_json, ["run_id", "stage", "reason"], "left")
+    without_row = rejects.join(failed_json, ["run_id", "stage", "reason"], "left_anti").withColumn("row_json", F.lit(None).cast("string"))
+    rejects_out = without_row.unionByName(failed_json)  # one entry for each failed row
     return BatchResult(staging, new_ledger, rejects_out, run_log, scorecard, work)
 
 
