@@ -5,7 +5,8 @@ its text. For each of several hash functions the two smallest labelled runs
 are taken and kept in text order; their hash is a signature. Unlike plain
 MinHash it reacts to the order and number of passages, as an edit distance
 does. Texts that share a signature are compared with one member of that
-group by a banded alignment of their words.
+group by a banded alignment of their words. A few signatures go first: they
+bring most members of a large group together, which then need no more pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from ledgerline.llm.text_arrays import TextBlock, mix, row_slices
 from ledgerline.session import new_work_dir
 
 SHINGLE = 5
+FIRST_SIGNATURES = 4  # compared first; the others then only between texts that these have not brought together
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MOST = np.uint64(2**64 - 1)
 
@@ -194,26 +196,34 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, functions: int = 2
     docs.select("doc_id", key, "text").mapInArrow(sketch, f"doc_id {id_type}, text_digest binary, signatures array<long>, words binary").write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
 
-    shared = texts.select("text_digest", F.explode("signatures").alias("signature"))
-    centres = shared.groupBy("signature").agg(F.min("text_digest").alias("a"), F.max("text_digest").alias("last")).where("a != last").select("signature", "a")
-    pairs = shared.join(centres, "signature").select("a", F.col("text_digest").alias("b")).where("a != b").distinct()
-    pairs.write.parquet(f"{work}/pairs")
-    pairs = spark.read.parquet(f"{work}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_digest")).distinct()
-    bodies = texts.select("text_digest", "words").join(wanted, "text_digest", "left_semi").dropDuplicates(["text_digest"])
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
             both = [tuple(np.frombuffer(v, np.uint32).astype(np.int64) for v in p) for p in zip(x["one"].to_pylist(), x["other"].to_pylist(), strict=True)]
-            yield pa.record_batch([x["a"], x["b"]], ["a", "b"]).filter(pa.array(similar(both, similarity), pa.bool_()))
-
-    bodied = pairs.join(bodies.select(F.col("text_digest").alias("a"), F.col("words").alias("one")), "a").join(
-        bodies.select(F.col("text_digest").alias("b"), F.col("words").alias("other")), "b"
-    )
-    links = bodied.select("a", "b", "one", "other").mapInArrow(verify, "a binary, b binary")
-    roots = components(links).select(F.col("node").alias("text_digest"), "root")
-
-    grouped = texts.select("doc_id", "text_digest").join(roots, "text_digest", "left").withColumn("root", F.coalesce("root", "text_digest"))
+            yield pa.record_batch([x["a_root"], x["b_root"]], ["a", "b"]).filter(pa.array(similar(both, similarity), pa.bool_()))
+
+    nodes = texts.select("text_digest", "signatures").dropDuplicates(["text_digest"]).withColumn("root", F.col("text_digest"))
+    nodes.write.parquet(f"{work}/nodes")
+    nodes = spark.read.parquet(f"{work}/nodes")
+    roots = nodes.select("text_digest", "root")
+    for first, count in ((1, FIRST_SIGNATURES), (1 + FIRST_SIGNATURES, 2 * functions)):
+        shared = nodes.select("text_digest", F.slice("signatures", first, count).alias("signatures")).join(roots, "text_digest").select("text_digest", "root", F.explode("signatures").alias("signature"))
+        centres = (
+            shared.groupBy("signature").agg(F.min(F.struct("root", "text_digest")).alias("centre"), F.max("root").alias("last"))
+            .where(F.col("centre.root") != F.col("last")).select("signature", F.col("centre.text_digest").alias("a"), F.col("centre.root").alias("a_root"))
+        )
+        pairs = shared.join(centres, "signature").where("root != a_root").select("a", "a_root", F.col("text_digest").alias("b"), F.col("root").alias("b_root")).distinct()
+        pairs.write.parquet(f"{work}/pairs-{first}")
+        pairs = spark.read.parquet(f"{work}/pairs-{first}")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_digest")).distinct()
+        bodies = texts.select("text_digest", "words").join(wanted, "text_digest", "left_semi").dropDuplicates(["text_digest"])
+        bodied = pairs.join(bodies.select(F.col("text_digest").alias("a"), F.col("words").alias("one")), "a").join(
+            bodies.select(F.col("text_digest").alias("b"), F.col("words").alias("other")), "b"
+        )
+        links = bodied.select("a_root", "b_root", "one", "other").mapInArrow(verify, "a binary, b binary")
+        merged = components(links).select(F.col("node").alias("root"), F.col("root").alias("lower"))
+        roots = roots.join(merged, "root", "left").select("text_digest", F.coalesce("lower", "root").alias("root"))
+
+    grouped = texts.select("doc_id", "text_digest").join(roots, "text_digest")
     first = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id")
     groups = grouped.groupBy("root").agg(F.min(first).alias("first"), F.count("*").alias("size")).where("size > 1")
     member = grouped.select("text_digest", "root").distinct().join(groups, "root").select(F.col("text_digest").alias("of"), "first", "size")
