@@ -1,10 +1,14 @@
 """Ingest wallet statements as they land.
 
-Each landing file holds whole uploads (every statement file of a run), so a
-run is judged in the micro-batch its rows arrive in, by exactly the batch
-wallet job. Ledger rows and rejects of micro-batch ``e`` are written to
-``epoch=e`` folders with overwrite: a replayed micro-batch replaces its own
-output. Rows appended by an earlier micro-batch are never appended again.
+The files of an upload may land in any order and far apart, and its manifest
+may list files that never come. So each micro-batch keeps the rows that
+arrived and judges every run it touched anew, over all rows of that run so
+far, by exactly the batch wallet job. A run's latest verdict counts: readers
+take its ledger rows and rejects from the last micro-batch that judged it.
+
+Micro-batch ``e`` writes to ``epoch=e`` folders with overwrite, so a replayed
+one replaces its own output. The list of judged runs is written last; until
+then readers see none of the micro-batch's output.
 """
 
 from __future__ import annotations
@@ -15,13 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerline.operators import wallet as WL
-from ledgerline.streaming.common import read_epochs, write_epoch
+from ledgerline.streaming.common import epoch_path, write_epoch
 
 # Columns of the wallet ledger rows this job appends.
 LEDGER_OUT = [
     "run_id", "stmt_id", "row_no", "acc_prvdr_code", "acc_number", "txn_id", "txn_date", "txn_type",
     "dr_amt", "cr_amt", "comms", "is_float", "balance",
 ]
+# Arrived rows are kept by a hash of their run, so a late file reads only its runs' share.
+RUN_BUCKETS = 64
 
 
 def start_wallet_ingest(
@@ -35,20 +41,23 @@ def start_wallet_ingest(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the job; ledger rows go to ``out_dir/ledger``, rejects to
-    ``out_dir/rejects``."""
-    ledger_dir, rejects_dir = f"{out_dir}/ledger", f"{out_dir}/rejects"
+    """Start the job; read its results with ``ingested_ledger`` and ``ingested_rejects``."""
+    arrived_dir = f"{out_dir}/arrived"
+    stored = StructType([*schema.fields]).add("epoch", "long").add("run_bucket", "integer")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        accounts = batch.select("run_id").distinct().join(
-            requests.select("run_id", F.trim("acc_number").alias("acc_number"), "acc_prvdr_code"), "run_id"
-        ).select("acc_prvdr_code", "acc_number").distinct()
+        bucket = F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int")
+        batch.withColumn("run_bucket", bucket).write.mode("overwrite").partitionBy("run_bucket").parquet(epoch_path(arrived_dir, epoch_id))
+        arrived = spark.read.schema(stored).parquet(arrived_dir).where(F.col("epoch") <= epoch_id)
+        touched = arrived.where(F.col("epoch") == epoch_id).select("run_bucket", "run_id").distinct()
+        rows = arrived.join(touched, ["run_bucket", "run_id"], "left_semi").select(*schema.names)
+        judged = requests.join(touched, "run_id", "left_semi")
+        accounts = judged.select("acc_prvdr_code", F.trim("acc_number").alias("acc_number")).distinct()
         relevant = history.join(accounts, ["acc_prvdr_code", "acc_number"], "left_semi")
-        ledger, rejects = WL.wallet_ledger(batch, requests, relevant)
-        earlier = read_epochs(spark, ledger_dir, ledger, before=epoch_id).select("stmt_id", "row_no")
-        ledger = ledger.join(earlier, ["stmt_id", "row_no"], "left_anti").select(*LEDGER_OUT)
-        write_epoch(ledger, ledger_dir, epoch_id)
-        write_epoch(rejects, rejects_dir, epoch_id)
+        ledger, rejects = WL.wallet_ledger(rows, judged, relevant)
+        write_epoch(ledger.select(*LEDGER_OUT), f"{out_dir}/ledger", epoch_id)
+        write_epoch(rejects, f"{out_dir}/rejects", epoch_id)
+        write_epoch(touched.select("run_id"), f"{out_dir}/judged", epoch_id)
 
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
@@ -58,6 +67,17 @@ def start_wallet_ingest(
     return writer.start()
 
 
+def _latest(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Rows of ``table`` from the last micro-batch that judged their run."""
+    latest = spark.read.parquet(f"{out_dir}/judged").groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    return spark.read.parquet(f"{out_dir}/{table}").join(latest, ["run_id", "epoch"], "left_semi").drop("epoch")
+
+
 def ingested_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every ledger row appended so far."""
-    return spark.read.option("basePath", f"{out_dir}/ledger").parquet(f"{out_dir}/ledger").select(*LEDGER_OUT)
+    """The ledger rows of every run judged so far."""
+    return _latest(spark, out_dir, "ledger").select(*LEDGER_OUT)
+
+
+def ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The runs whose latest verdict is a rejection: ``run_id`` and ``reason``."""
+    return _latest(spark, out_dir, "rejects").select("run_id", "reason")
