@@ -13,6 +13,7 @@ from ledgerline.operators import ledger_checks as LC
 from ledgerline.operators.joins import rows_not_in
 from ledgerline.operators.sequence import sequence_numbers
 from ledgerline.operators.window import distinct_refs
+from ledgerline.session import new_work_dir
 from ledgerline.sources import store
 from ledgerline.sources.tables import ACCOUNT, LEDGER_COLUMNS, LEDGER_KEY, ledger
 
@@ -77,25 +78,28 @@ def new_ledger_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def append_with_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each ledger row's first violated constraint (null when it passes)."""
-    checked = LC.quarantine(ledger(spark, base_dir))
-    return checked.select("ref_id", "run_id", "ok", "reason")
+    """Load the ledger's rows into a table and a rejects table; return where each
+    row went, with its first violated constraint (null when it passes)."""
+    work = new_work_dir(spark, "quarantine")
+    write_with_quarantine(ledger(spark, base_dir), f"{work}/ledger", f"{work}/rejects", "all")
+    columns = "batch_id string, ref_id string, run_id string"
+    passed = spark.read.schema(columns).parquet(f"{work}/ledger")
+    failed = spark.read.schema(f"{columns}, reason string").parquet(f"{work}/rejects")
+    return passed.select("ref_id", "run_id", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("reason")).unionByName(
+        failed.select("ref_id", "run_id", F.lit(False).alias("ok"), "reason")
+    )
 
 
-def write_with_quarantine(rows: DataFrame, target: str, rejects: str) -> None:
-    """Append rows passing every check to ``target`` and the rest to ``rejects``.
+def write_with_quarantine(rows: DataFrame, target: str, rejects: str, batch_id: str) -> None:
+    """Add rows passing every check to ``target`` and the rest, with the reason, to ``rejects``.
 
-    The checked rows are persisted once so both writes read the same result.
+    Both tables are partitioned by ``batch_id``: a retried batch replaces its
+    own rows and adds nothing.
     """
-    checked = LC.quarantine(rows).persist()
-    try:
-        store.append(checked.where("ok").drop("ok", "reason"), target)
-        store.append(
-            store.as_rejects(checked.where(~F.col("ok")).drop("ok", "reason"), "load", checked["reason"]),
-            rejects,
-        )
-    finally:
-        checked.unpersist()
+    checked, batch = LC.quarantine(rows), F.lit(batch_id).alias("batch_id")
+    bad = store.as_rejects(checked.where(~F.col("ok")).drop("ok"), "load", F.col("reason"), ref_id="ref_id")
+    store.overwrite_partitions(bad.select("*", batch), rejects, ["batch_id"])
+    store.overwrite_partitions(checked.where("ok").drop("ok", "reason").select("*", batch), target, ["batch_id"])
 
 
 # ---------------------------------------------------------------------------
