@@ -5,8 +5,9 @@ its text. For each of several hash functions the two smallest labelled runs
 are taken and kept in text order; their hash is a signature. Unlike plain
 MinHash it reacts to the order and number of passages, as an edit distance
 does. Texts that share a signature are compared with one member of that
-group by a banded alignment of their words. A few signatures go first: they
-bring most members of a large group together, which then need no more pairs.
+group by a banded alignment of their words. At first each text has one such
+pair, which brings most members of a large group together; then only texts
+that are not in one group yet are compared.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from ledgerline.llm.text_arrays import TextBlock, mix, row_slices
 from ledgerline.session import new_work_dir
 
 SHINGLE = 5
-FIRST_SIGNATURES = 4  # compared first; the others then only between texts that these have not brought together
+FIRST_SIGNATURES = 4  # give each text one pair; all signatures then pair only texts that are not in one group yet
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MOST = np.uint64(2**64 - 1)
 
@@ -193,35 +194,37 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, functions: int = 2
                     )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    docs.select("doc_id", key, "text").mapInArrow(sketch, f"doc_id {id_type}, text_digest binary, signatures array<long>, words binary").write.parquet(f"{work}/texts")
+    docs.select("doc_id", key, "text").mapInArrow(sketch, f"doc_id {id_type}, text_digest binary, signatures array<long>, words binary").withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
             both = [tuple(np.frombuffer(v, np.uint32).astype(np.int64) for v in p) for p in zip(x["one"].to_pylist(), x["other"].to_pylist(), strict=True)]
-            yield pa.record_batch([x["a_root"], x["b_root"]], ["a", "b"]).filter(pa.array(similar(both, similarity), pa.bool_()))
+            yield pa.record_batch([x["a"], x["b"]], ["a", "b"]).filter(pa.array(similar(both, similarity), pa.bool_()))
 
-    nodes = texts.select("text_digest", "signatures").dropDuplicates(["text_digest"]).withColumn("root", F.col("text_digest"))
-    nodes.write.parquet(f"{work}/nodes")
+    # Equal texts are one node, named by the number of one of their written rows.
+    texts.groupBy("text_digest").agg(F.min("row").alias("id"), F.first("signatures").alias("signatures"), F.first(F.expr("octet_length(words) div 4")).alias("n")).write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
-    roots = nodes.select("text_digest", "root")
-    for first, count in ((1, FIRST_SIGNATURES), (1 + FIRST_SIGNATURES, 2 * functions)):
-        shared = nodes.select("text_digest", F.slice("signatures", first, count).alias("signatures")).join(roots, "text_digest").select("text_digest", "root", F.explode("signatures").alias("signature"))
-        centres = (
-            shared.groupBy("signature").agg(F.min(F.struct("root", "text_digest")).alias("centre"), F.max("root").alias("last"))
-            .where(F.col("centre.root") != F.col("last")).select("signature", F.col("centre.text_digest").alias("a"), F.col("centre.root").alias("a_root"))
+    roots = nodes.select("id", F.col("id").alias("root"))
+    for step, count in (("first", FIRST_SIGNATURES), ("all", 2 * functions)):
+        known = nodes.select("id", "n").join(roots, "id")
+        shared = nodes.select("id", F.slice("signatures", 1, count).alias("signatures")).join(known, "id").select("id", "root", "n", F.explode("signatures").alias("signature"))
+        centres = shared.groupBy("signature").agg(F.min("id").alias("a"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        centres = centres.select("signature", "a").join(known.select(F.col("id").alias("a"), F.col("root").alias("a_root"), F.col("n").alias("a_n")), "a")
+        alike = F.abs(F.col("n") - F.col("a_n")) <= F.greatest("n", "a_n") * (1 - similarity) + 1e-9  # each surplus word costs an edit
+        pairs = shared.join(centres, "signature").where((F.col("root") != F.col("a_root")) & alike).select("a", F.col("id").alias("b"))
+        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if step == "first" else pairs.distinct()
+        pairs.write.parquet(f"{work}/pairs-{step}")
+        pairs = spark.read.parquet(f"{work}/pairs-{step}")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+        bodies = texts.select("row", "words").join(wanted, "row", "left_semi")
+        bodied = pairs.join(bodies.select(F.col("row").alias("a"), F.col("words").alias("one")), "a").join(
+            bodies.select(F.col("row").alias("b"), F.col("words").alias("other")), "b"
         )
-        pairs = shared.join(centres, "signature").where("root != a_root").select("a", "a_root", F.col("text_digest").alias("b"), F.col("root").alias("b_root")).distinct()
-        pairs.write.parquet(f"{work}/pairs-{first}")
-        pairs = spark.read.parquet(f"{work}/pairs-{first}")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_digest")).distinct()
-        bodies = texts.select("text_digest", "words").join(wanted, "text_digest", "left_semi").dropDuplicates(["text_digest"])
-        bodied = pairs.join(bodies.select(F.col("text_digest").alias("a"), F.col("words").alias("one")), "a").join(
-            bodies.select(F.col("text_digest").alias("b"), F.col("words").alias("other")), "b"
-        )
-        links = bodied.select("a_root", "b_root", "one", "other").mapInArrow(verify, "a binary, b binary")
-        merged = components(links).select(F.col("node").alias("root"), F.col("root").alias("lower"))
-        roots = roots.join(merged, "root", "left").select("text_digest", F.coalesce("lower", "root").alias("root"))
+        links = bodied.select("a", "b", "one", "other").mapInArrow(verify, "a long, b long")
+        found = components(links.union(roots.where("id != root").select("id", "root"))).select(F.col("node").alias("id"), F.col("root").alias("lowest"))
+        roots = roots.join(found, "id", "left").select("id", F.coalesce("lowest", "root").alias("root"))
+    roots = nodes.select("text_digest", "id").join(roots, "id").select("text_digest", "root")
 
     grouped = texts.select("doc_id", "text_digest").join(roots, "text_digest")
     first = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id")
