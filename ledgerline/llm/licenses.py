@@ -2,9 +2,9 @@
 
 A passage that mentions a licence is compressed alone and once with each
 known licence's wordings as a raw dictionary. The licence that shrinks it
-most explains it best. Since licences share much of their wording, the best
-ranked ones are then compared word by word, and only a wording that stands
-there without any difference confirms the licence.
+most explains it best. Since licences share much of their wording, only a
+wording that stands there word by word confirms a licence. All licences are
+tried for that, as a passage may state several.
 """
 
 from __future__ import annotations
@@ -68,6 +68,11 @@ def _compressors():
     }
 
 
+def plain(text: str) -> str:
+    """The text's words in small letters, each between two spaces."""
+    return f" {' '.join(_WORD.findall(text.lower()))} "
+
+
 def differences(wording: str, passage: str) -> int:
     """Words missing from, added to or changed in the passage's stretch closest to the wording."""
     a, b = _WORD.findall(wording.lower()), _WORD.findall(passage.lower())
@@ -78,19 +83,30 @@ def differences(wording: str, passage: str) -> int:
     return len(a) - same + (found[-1].a + found[-1].size - found[0].a - same)
 
 
-def identify(passage: str, compared: int = 4) -> tuple[str, float, int]:
-    """(licence, share by which its wordings shrink the passage, wording differences) of the
-    best among the ``compared`` licences that shrink it most; fewer differences win, then the share."""
+@lru_cache(maxsize=1)
+def _plain_wordings() -> list[tuple[str, str]]:
+    return [(name, plain(wording)) for name, texts in WORDINGS.items() for wording in texts]
+
+
+def identify(passage: str, compared: int = 4) -> list[tuple[str, float, int]]:
+    """(licence, share by which its wordings shrink the passage, wording differences) of each licence
+    that has a wording in the passage without differences. If none has, of the best among the
+    ``compared`` licences that shrink it most; fewer differences win, then the share."""
     alone, by_name = _compressors()
-    data = passage.encode()
+    data, words = passage.encode(), plain(passage)
     size = len(alone.compress(data))
-    ranked = sorted(((1 - len(c.compress(data)) / size, name) for name, c in by_name.items()), reverse=True)[:compared]
-    few, less, name = min((min(differences(w, passage) for w in WORDINGS[name]), -less, name) for less, name in ranked)
-    return name, -less, few
+    less = {name: 1 - len(c.compress(data)) / size for name, c in by_name.items()}
+    stated = sorted({name for name, wording in _plain_wordings() if wording in words})
+    if stated:
+        return [(name, less[name], 0) for name in stated]
+    ranked = sorted(less, key=lambda name: (-less[name], name))[:compared]
+    few, _, name = min((min(differences(w, passage) for w in WORDINGS[name]), -less[name], name) for name in ranked)
+    return [(name, less[name], few)]
 
 
 def license_statements(docs: DataFrame) -> DataFrame:
-    """A row for each passage of ``docs`` (``doc_id``, ``text``) that mentions a licence.
+    """Rows for each passage of ``docs`` (``doc_id``, ``text``) that mentions a licence:
+    one for every licence it states word by word, or else one for the closest licence.
 
     Returns ``doc_id``, ``start`` (characters before it), ``passage``,
     ``license``, ``reduction``, ``differences`` and ``confirmed`` (no
@@ -102,9 +118,10 @@ def license_statements(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
             rows = [
-                (doc_id, start, passage, *identify(passage))
+                (doc_id, start, passage, *found)
                 for doc_id, text in zip(x["doc_id"].to_pylist(), x["text"].to_pylist(), strict=True)
                 for start, passage in passages(text)
+                for found in identify(passage)
             ]
             columns = [list(c) for c in zip(*rows, strict=True)] if rows else [[]] * 6
             kinds = [x["doc_id"].type, pa.int64(), pa.string(), pa.string(), pa.float64(), pa.int64()]

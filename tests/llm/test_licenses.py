@@ -14,3 +14,14 @@ def test_exact_wording_confirms_a_license(documents):
     assert {x for x in got if x[2]} == {(1, "Apache-2.0", True), (3, "GPL-3.0", True), (None, "MIT", True), (8, "MIT", True), (8, "CC-BY-NC-4.0", True)}
     assert {x[0] for x in got if not x[2]} == {2, 4}
     assert license_statements(documents([])).count() == 0
+
+
+def confirmed(documents, *texts):
+    got = rows(license_statements(documents(list(enumerate(texts)))))
+    return [sorted(r["license"] for r in got if r["doc_id"] == i and r["confirmed"]) for i in range(len(texts))]
+
+
+def test_every_license_of_a_passage_is_found(documents):
+    two = "Licensed under the MIT License or Licensed under the Apache License, Version 2.0"
+    many = " and ".join(["Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0", "Licensed under the BSD 2-Clause License", two])
+    assert confirmed(documents, two, many) == [["Apache-2.0", "MIT"], ["Apache-2.0", "BSD-2-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "MIT"]]
