@@ -37,18 +37,17 @@ WORDINGS = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
 }
-MENTION = r"(?i)\blicen[sc]e|hereby granted, free of charge|\bcopyright holder"
+MENTION = r"(?i)\blicen[sc]e|hereby\W+granted\W+free\W+of\W+charge|\bcopyright\W+holder"
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-BEFORE, AFTER = 200, 400  # characters of its line that a passage has around the first and after the last mention
+_COMMENT = re.compile(r"(?im)^[ \t]*(?:dnl|rem)\b")  # words that open a comment line; other comment marks are not words
+BEFORE, AFTER = 200, 400  # characters that a passage has before the first and after the last mention, across line ends
 
 
 def passages(text: str) -> Iterator[tuple[int, str]]:
-    """(start, passage) for mentions of licences; mentions close together in a line share a passage."""
+    """(start, passage) for mentions of licences; mentions close together share a passage."""
     start = stop = -1
     for m in re.finditer(MENTION, text):
-        a = max(m.start() - BEFORE, text.rfind("\n", 0, m.start()) + 1)
-        end = text.find("\n", m.end())
-        b = min(m.end() + AFTER, end if end >= 0 else len(text))
+        a, b = max(m.start() - BEFORE, 0), min(m.end() + AFTER, len(text))
         if a > stop:
             if stop >= 0:
                 yield start, text[start:stop]
@@ -68,14 +67,19 @@ def _compressors():
     }
 
 
+def words_of(text: str) -> list[str]:
+    """The text's words in small letters, without line ends and comment marks."""
+    return _WORD.findall(_COMMENT.sub("", text).lower())
+
+
 def plain(text: str) -> str:
-    """The text's words in small letters, each between two spaces."""
-    return f" {' '.join(_WORD.findall(text.lower()))} "
+    """The text's words, each between two spaces."""
+    return f" {' '.join(words_of(text))} "
 
 
 def differences(wording: str, passage: str) -> int:
     """Words missing from, added to or changed in the passage's stretch closest to the wording."""
-    a, b = _WORD.findall(wording.lower()), _WORD.findall(passage.lower())
+    a, b = words_of(wording), words_of(passage)
     found = [m for m in SequenceMatcher(None, b, a, autojunk=False).get_matching_blocks() if m.size]
     if not found:
         return len(a)

@@ -25,3 +25,18 @@ def test_every_license_of_a_passage_is_found(documents):
     two = "Licensed under the MIT License or Licensed under the Apache License, Version 2.0"
     many = " and ".join(["Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0", "Licensed under the BSD 2-Clause License", two])
     assert confirmed(documents, two, many) == [["Apache-2.0", "MIT"], ["Apache-2.0", "BSD-2-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "MIT"]]
+
+
+def test_wordings_run_over_line_ends(documents):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"
+    gpl = """
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version."""
+    bsd = """
+# Neither the name of the copyright holder nor the names of its
+# contributors may be used to endorse or promote products derived from"""
+    mpl = "dnl This Source Code Form is subject to the terms of the Mozilla Public\ndnl License, v. 2.0. If a copy"
+    near = "Released under the MIT License\nLicensed under CC BY-NC 4.0."
+    assert confirmed(documents, mit, gpl, bsd, mpl, near) == [["MIT"], ["GPL-2.0"], ["BSD-3-Clause"], ["MPL-2.0"], ["CC-BY-NC-4.0", "MIT"]]
