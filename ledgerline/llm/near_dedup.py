@@ -8,6 +8,11 @@ does. Texts that share a signature are compared with one member of that
 group by a banded alignment of their words. At first each text has one such
 pair, which brings most members of a large group together; then only texts
 that are not in one group yet are compared.
+
+A passage that many texts carry gives them signatures in common and may hide
+closer copies among them. So a text that differs from the one it was compared
+with gets new signatures from the runs that only it has of the two, and is
+compared with texts that share one, until no new pair comes up.
 """
 
 from __future__ import annotations
@@ -65,6 +70,22 @@ def signatures(words: np.ndarray, counts: np.ndarray, functions: int) -> np.ndar
     return found
 
 
+def own_signatures(text: np.ndarray, other: np.ndarray, functions: int) -> np.ndarray:
+    """For each hash function the smallest of the text's word runs that the other text lacks."""
+
+    def runs(words: np.ndarray) -> np.ndarray:
+        value = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
+        for i in range(SHINGLE):
+            value = mix(value + words[i : i + len(value)].astype(np.uint64))
+        return value
+
+    own = np.setdiff1d(runs(text), runs(other))
+    if not len(own):
+        return own
+    salts = mix(np.arange(1, functions + 1, dtype=np.uint64) * _STEP)
+    return np.array([mix(own ^ salt).min() for salt in salts])
+
+
 def within_band(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.ndarray:
     """Edit distances of word sequences, right where at most ``band`` and larger than it elsewhere.
 
@@ -169,7 +190,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, functions: int = 2
     must be edited; linked texts form a group. Equal texts are one node, so a
     large group of copies costs no pairs. Signatures are random: of texts that
     share half their word runs about one in a thousand is missed with 24
-    functions, fewer the closer they are. Texts without words are never
+    functions, fewer the closer they are. Where most of a text is a passage
+    that many others carry, the runs outside it count: if two such texts share
+    a tenth of these, about one pair in twelve is missed, at a third hardly any. Texts without words are never
     duplicates. Of repeated rows with the smallest id all are kept.
     """
     spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "near-dedup")
@@ -200,30 +223,52 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, functions: int = 2
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
             both = [tuple(np.frombuffer(v, np.uint32).astype(np.int64) for v in p) for p in zip(x["one"].to_pylist(), x["other"].to_pylist(), strict=True)]
-            yield pa.record_batch([x["a"], x["b"]], ["a", "b"]).filter(pa.array(similar(both, similarity), pa.bool_()))
+            linked = similar(both, similarity)
+            again = [own_signatures(b, a, functions).view(np.int64) if more and not same else None for (a, b), more, same in zip(both, x["more"].to_pylist(), linked, strict=True)]
+            yield pa.record_batch([x["a"], x["b"], pa.array(linked, pa.bool_()), pa.array(again, pa.list_(pa.int64()))], ["a", "b", "linked", "signatures"])
 
     # Equal texts are one node, named by the number of one of their written rows.
     texts.groupBy("text_digest").agg(F.min("row").alias("id"), F.first("signatures").alias("signatures"), F.first(F.expr("octet_length(words) div 4")).alias("n")).write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
     roots = nodes.select("id", F.col("id").alias("root"))
-    for step, count in (("first", FIRST_SIGNATURES), ("all", 2 * functions)):
+
+    def regroup(judged: DataFrame) -> DataFrame:
+        found = components(judged.where("linked").select("a", "b").union(roots.where("id != root").select("id", "root"))).select(F.col("node").alias("id"), F.col("root").alias("lowest"))
+        return roots.join(found, "id", "left").select("id", F.coalesce("lowest", "root").alias("root"))
+
+    sketches, step, verdicts = nodes.select("id", F.slice("signatures", 1, FIRST_SIGNATURES).alias("signatures")), 0, []
+    while True:
         known = nodes.select("id", "n").join(roots, "id")
-        shared = nodes.select("id", F.slice("signatures", 1, count).alias("signatures")).join(known, "id").select("id", "root", "n", F.explode("signatures").alias("signature"))
-        centres = shared.groupBy("signature").agg(F.min("id").alias("a"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        centres = centres.select("signature", "a").join(known.select(F.col("id").alias("a"), F.col("root").alias("a_root"), F.col("n").alias("a_n")), "a")
+        shared = sketches.join(known, "id").select("id", "root", "n", F.explode("signatures").alias("signature"))
+        centres = shared.groupBy("signature").agg(F.min("id").alias("a"), F.min("root").alias("low"), F.max("root").alias("high"), (F.count("*") > 2).alias("more")).where("low != high")
+        centres = centres.select("signature", "a", "more").join(known.select(F.col("id").alias("a"), F.col("root").alias("a_root"), F.col("n").alias("a_n")), "a")
         alike = F.abs(F.col("n") - F.col("a_n")) <= F.greatest("n", "a_n") * (1 - similarity) + 1e-9  # each surplus word costs an edit
-        pairs = shared.join(centres, "signature").where((F.col("root") != F.col("a_root")) & alike).select("a", F.col("id").alias("b"))
-        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if step == "first" else pairs.distinct()
+        pairs = shared.join(centres, "signature").where(F.col("root") != F.col("a_root"))
+        if step == 0:
+            pairs = pairs.where(alike).groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a"), F.lit(False).alias("more"))
+        else:  # a text of another length is no copy, but needs signatures of its own if others share this one
+            pairs = pairs.where(alike | F.col("more")).groupBy("a", F.col("id").alias("b")).agg(F.max("more").alias("more"))
+        if step > 1:
+            pairs = pairs.join(spark.read.parquet(*verdicts[1:]).select("a", "b"), ["a", "b"], "left_anti")
         pairs.write.parquet(f"{work}/pairs-{step}")
         pairs = spark.read.parquet(f"{work}/pairs-{step}")
+        if step > 1 and pairs.isEmpty():
+            break
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
         bodies = texts.select("row", "words").join(wanted, "row", "left_semi")
         bodied = pairs.join(bodies.select(F.col("row").alias("a"), F.col("words").alias("one")), "a").join(
             bodies.select(F.col("row").alias("b"), F.col("words").alias("other")), "b"
         )
-        links = bodied.select("a", "b", "one", "other").mapInArrow(verify, "a long, b long")
-        found = components(links.union(roots.where("id != root").select("id", "root"))).select(F.col("node").alias("id"), F.col("root").alias("lowest"))
-        roots = roots.join(found, "id", "left").select("id", F.coalesce("lowest", "root").alias("root"))
+        verdicts.append(f"{work}/verdicts-{step}")
+        bodied.select("a", "b", "more", "one", "other").mapInArrow(verify, "a long, b long, linked boolean, signatures array<long>").write.parquet(verdicts[-1])
+        judged = spark.read.parquet(verdicts[-1])
+        if step < 2:  # later rounds find few links, which are joined to the groups once at the end
+            regroup(judged).write.parquet(f"{work}/roots-{step}")
+            roots = spark.read.parquet(f"{work}/roots-{step}")
+        sketches = nodes.select("id", "signatures") if step == 0 else judged.select(F.col("b").alias("id"), F.explode("signatures").alias("s")).distinct().select("id", F.array("s").alias("signatures"))
+        step += 1
+    if step > 2:
+        roots = regroup(spark.read.parquet(*verdicts[2:]))
     roots = nodes.select("text_digest", "id").join(roots, "id").select("text_digest", "root")
 
     grouped = texts.select("doc_id", "text_digest").join(roots, "text_digest")

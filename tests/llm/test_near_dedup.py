@@ -62,3 +62,14 @@ def test_planted_copies_form_groups(documents):
     kept = drop_near_duplicates(documents(docs))
     assert sorted(r["doc_id"] for r in rows(kept)) == sorted({*expected.values()}) and "count" in kept.columns
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_copies_are_found_among_texts_with_a_common_passage(documents):
+    pick = random.Random(5)
+    new = lambda n: [pick.randrange(10**9) for _ in range(n)]
+    common, docs = new(316), []
+    for _ in range(60):  # pairs of copies; other texts share only the passage, 79 % of the words
+        own = new(84)
+        docs += [common + own, common + [pick.randrange(10**9) if i % 5 == 2 and i < 55 else w for i, w in enumerate(own)]]
+    got = rows(near_duplicates(documents([(i, " ".join(map(str, d))) for i, d in enumerate(docs)])))
+    assert {r["doc_id"]: r["group_id"] for r in got} == {i: i - i % 2 for i in range(len(docs))}
