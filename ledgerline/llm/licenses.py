@@ -18,26 +18,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Common wordings by which texts state their licence, by SPDX identifier.
+# Statements, standard headers, and titles or clauses that only the licence's own text has, by SPDX identifier.
 WORDINGS = {
+    "AGPL-3.0": [
+        "the GNU Affero General Public License as published by the Free Software Foundation, either version 3",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004",
+    ],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License",
+        "in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY",
     ],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2", "the GNU General Public License as published by the Free Software Foundation; either version 2"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3", "the GNU General Public License as published by the Free Software Foundation, either version 3"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License", "Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "CC0 1.0 Universal"],
+    "EPL-2.0": ["the terms of the Eclipse Public License 2.0", "the terms of the Eclipse Public License v2.0", "Eclipse Public License - v 2.0"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2", "the GNU General Public License as published by the Free Software Foundation; either version 2", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3", "the GNU General Public License as published by the Free Software Foundation, either version 3", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "ISC": [
+        "distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "Licensed under the ISC License",
+    ],
+    "LGPL-2.1": ["the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "LGPL-3.0": ["the GNU Lesser General Public License as published by the Free Software Foundation; either version 3", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0 1. Definitions"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
-MENTION = r"(?i)\blicen[sc]e|hereby\W+granted\W+free\W+of\W+charge|\bcopyright\W+holder"
+MENTION = r"(?i)\blicen[sc]e|hereby\W+granted\W+free\W+of\W+charge|\bcopyright\W+holder|fee\W+is\W+hereby\W+granted|\bCC0\b|unencumbered\W+software|redistributions\W+in\W+binary\W+form"
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 _COMMENT = re.compile(r"(?im)^[ \t]*(?:dnl|rem)\b")  # words that open a comment line; other comment marks are not words
 BEFORE, AFTER = 200, 400  # characters that a passage has before the first and after the last mention, across line ends

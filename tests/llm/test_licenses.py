@@ -40,3 +40,18 @@ def test_wordings_run_over_line_ends(documents):
     mpl = "dnl This Source Code Form is subject to the terms of the Mozilla Public\ndnl License, v. 2.0. If a copy"
     near = "Released under the MIT License\nLicensed under CC BY-NC 4.0."
     assert confirmed(documents, mit, gpl, bsd, mpl, near) == [["MIT"], ["GPL-2.0"], ["BSD-3-Clause"], ["MPL-2.0"], ["CC-BY-NC-4.0", "MIT"]]
+
+
+def test_headers_and_full_texts_are_confirmed(documents):
+    bsd = """2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    end = "\nTHIS SOFTWARE IS PROVIDED BY THE AUTHOR AND CONTRIBUTORS"
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    lgpl = "the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License"
+    agpl = "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007"
+    others = ["CC0 1.0 Universal", "This is free and unencumbered software released into the public domain.", "Eclipse Public License - v 2.0"]
+    expected = ["BSD-2-Clause", "BSD-3-Clause", "ISC", "LGPL-2.1", "AGPL-3.0", "CC0-1.0", "Unlicense", "EPL-2.0"]
+    assert confirmed(documents, bsd + end, bsd + third + end, isc, lgpl, agpl, *others) == [[name] for name in expected]
