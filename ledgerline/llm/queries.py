@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from ledgerline.llm import quality, toxicity
 from ledgerline.llm.decontamination import contamination
 from ledgerline.llm.exact_dedup import exact_duplicates
+from ledgerline.llm.fill_in_middle import rearranged, restored
 from ledgerline.llm.labelled import fold
+from ledgerline.llm.lexical_search import index_documents, search
 from ledgerline.llm.licenses import license_statements
 from ledgerline.llm.line_dedup import line_report
 from ledgerline.llm.near_dedup import near_duplicates
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.quality_rules import rule_report
 from ledgerline.llm.repeated_passages import remove_repeated_passages
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.session import new_work_dir
@@ -87,3 +90,24 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occurred before."""
     left = remove_repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What the cleaning rules count in each document and whether they keep it."""
+    return rule_report(read_table(spark, folder, "documents")).drop("cleaned")
+
+
+def documents_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the output and of the text rebuilt from it."""
+    made = rearranged(read_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def documents_for_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    index = new_work_dir(spark, "search-index")
+    index_documents(read_table(spark, folder, "documents"), index)
+    return search(spark, index, read_table(spark, folder, "benchmark"))
