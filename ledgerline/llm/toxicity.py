@@ -67,6 +67,11 @@ def _interactions(weights, factors, at, counts):
     return sums_by_row(weights[at], counts) + pairs, summed
 
 
+def _telling(seen: np.ndarray, with_label: np.ndarray, share: float, min_deviation: float) -> np.ndarray:
+    """Terms whose rows have the label more or less often than ``share`` by so many standard deviations."""
+    return np.abs(with_label - seen * share) >= min_deviation * np.sqrt(seen * share * (1 - share))
+
+
 def train(
     rows: list[tuple[np.ndarray, int]], rank: int = 4, min_documents: int = 5, min_deviation: float = 4.0,
     epochs: int = 25, batch: int = 128, rate: float = 0.2, decay: float = 1e-4, seed: int = 7,
@@ -76,23 +81,41 @@ def train(
     Terms in fewer than ``min_documents`` rows are left out, and so are terms
     whose share of label 1 is within ``min_deviation`` standard deviations of
     the average: they cannot be told from noise, and in long texts their many
-    small errors add up. Without rows the model answers one half.
+    small errors add up. Terms may be harmless alone but not together, though.
+    So rows of label 1 that the model misses are looked at again: terms that
+    stand out among these join in a second training, with vectors only.
+    Without rows the model answers one half.
     """
     if not rows:
         return FactorizationMachine(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, rank)), 0.0)
-    rng = np.random.default_rng(seed)
     y = np.array([label for _, label in rows], float)
-    base = np.clip(y.mean(), 0.001, 0.999)
+    base = float(np.clip(y.mean(), 0.001, 0.999))
+    sizes = [len(x) for x, _ in rows]
     terms, which, seen = np.unique(np.concatenate([x for x, _ in rows]), return_inverse=True, return_counts=True)
-    toxic = np.bincount(which, np.repeat(y, [len(x) for x, _ in rows]), len(terms))
-    apart = np.abs(toxic - seen * base) >= min_deviation * np.sqrt(seen * base * (1 - base))
-    terms = terms[(seen >= min_documents) & apart]
-    known = [np.flatnonzero(np.isin(terms, x, assume_unique=True)) if len(terms) else np.zeros(0, int) for x, _ in rows]
-    bias, n = float(np.log(base / (1 - base))), len(terms)
+    count = lambda marked: np.bincount(which, np.repeat(marked.astype(float), sizes), len(terms))
+    alone = (seen >= min_documents) & _telling(seen, count(y), base, min_deviation)
+
+    def model_of(used: np.ndarray) -> tuple[FactorizationMachine, np.ndarray]:
+        place = np.cumsum(used) - 1
+        known = [place[x[used[x]]] for x in np.split(which, np.cumsum(sizes)[:-1])]
+        weights, factors, bias = _descend(known, y, alone[used], base, rank, epochs, batch, rate, decay, seed)
+        logits = _interactions(weights, factors, np.concatenate(known), np.array(list(map(len, known))))[0] + bias
+        return FactorizationMachine(terms[used], weights, factors, bias), (y == 1) & (logits < 0)
+
+    model, missed = model_of(alone)
+    among_missed = count(missed)
+    together = (among_missed >= min_documents) & _telling(seen, among_missed, missed.mean(), min_deviation) & ~alone
+    return model_of(alone | together)[0] if together.any() else model
+
+
+def _descend(known, y, weighted, base, rank, epochs, batch, rate, decay, seed):
+    """Weights, vectors and bias for rows given as arrays of term places; terms not ``weighted`` keep a weight of 0."""
+    rng = np.random.default_rng(seed)
+    bias, n = float(np.log(base / (1 - base))), len(weighted)
     weights, factors = np.zeros(n), rng.normal(0, 0.01, (n, rank))
     squares, bias_square = np.full((n, rank + 1), 1e-8), 1e-8
     for _ in range(epochs):
-        order = rng.permutation(len(rows))
+        order = rng.permutation(len(known))
         for some in np.split(order, range(batch, len(order), batch)):
             counts = np.array([len(known[i]) for i in some])
             at = np.concatenate([known[i] for i in some])
@@ -100,6 +123,8 @@ def train(
             wrong = 1 / (1 + np.exp(-np.clip(logits + bias, -30, 30))) - y[some]
             bias_square += wrong.mean() ** 2
             bias -= rate * wrong.mean() / np.sqrt(bias_square)
+            if not len(at):
+                continue
             each = np.repeat(wrong, counts)[:, None] / len(some)
             slopes = np.hstack([each, each * (np.repeat(summed, counts, axis=0) - factors[at])])
             used, where = np.unique(at, return_inverse=True)
@@ -107,9 +132,9 @@ def train(
             total += decay * np.hstack([weights[used, None], factors[used]])
             squares[used] += total**2
             step = rate * total / np.sqrt(squares[used])
-            weights[used] -= step[:, 0]
+            weights[used] -= step[:, 0] * weighted[used]
             factors[used] -= step[:, 1:]
-    return FactorizationMachine(terms, weights, factors, bias)
+    return weights, factors, bias
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, use: Column, sample: int = 8_000) -> FactorizationMachine:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm import quality, toxicity
@@ -40,3 +41,21 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_quality_on_held_out_texts(spark):
     assert accuracy(spark, quality, quality.quality_scores, examples(lambda: "### | $$$ " * 8)) > 0.95
+
+
+def test_toxicity_learns_terms_that_are_harmless_alone():
+    some, hashes = np.random.default_rng(5), np.arange(100, 2000, dtype=np.uint64) * np.uint64(7919)
+    insult, one, other = 5, 11, 13  # made-up terms: the first is always toxic, the others only together
+
+    def row():
+        terms = [t for t, share in ((insult, 0.1), (one, 0.04), (other, 0.04)) if some.random() < share] + [one, other] * (some.random() < 0.005)
+        return np.unique(np.append(some.choice(hashes, 60), np.array(terms, np.uint64))), int(insult in terms or {one, other} <= set(terms))
+
+    model = toxicity.train([row() for _ in range(6000)])
+    score = lambda *terms: model._scores(np.array(terms, np.uint64), np.array([len(terms)]))[0]
+    assert max(score(one), score(other)) < 0.1 < 0.9 < min(score(insult), score(one, other))
+
+
+def test_toxicity_trains_where_no_term_tells_anything():
+    rows_ = [(np.array([i], np.uint64), i % 2) for i in range(40)]
+    assert 0 < toxicity.train(rows_)._scores(np.array([1], np.uint64), np.array([1]))[0] < 1
