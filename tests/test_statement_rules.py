@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.json_statements import parse_bodies
 from ledgerline.operators.scans import is_negative_number
-from ledgerline.sources.files import csv_fields, headed_rows
+from ledgerline.sources.delimited import csv_fields
+from ledgerline.sources.files import headed_rows
 
 
 def test_wide_csv_lines_keep_every_field(spark):
