@@ -89,6 +89,15 @@ def account_specs(assignments: DataFrame, factors: DataFrame, bands: DataFrame)
     return per_account, several.unionByName(rejected)
 
 
+def banded_values(per_day: DataFrame, keys: list[str], bands: DataFrame) -> DataFrame:
+    """``keys``, unrounded ``value`` and band score ``n_val`` of each factor, from daily rows joined to factor specs."""
+    values = FX.bucket_factors(per_day, keys).withColumn(
+        "value", F.coalesce(F.col("value"), FX.default_value(F.col("kind")))
+    )
+    score = B.band_score(F.col("value"), F.col("bands")).cast("int")
+    return B.attach_bands(values, bands).select(*keys, "value", score.alias("n_val"))
+
+
 def account_scorecard(
     ledger: DataFrame,
     assignments: DataFrame,
@@ -112,15 +121,8 @@ def account_scorecard(
     meta = ["meta_txn_start_date", "meta_txn_end_date", "meta_txn_days", "meta_cal_days"]
     per_day = daily.join(specs.select(*ACCOUNT, *B.MODEL, "csf_type", "kind", "n"), ACCOUNT)
     spec_keys = ACCOUNT + B.MODEL + ["csf_type"] + meta
-    values = FX.bucket_factors(per_day, spec_keys).withColumn(
-        "value", F.coalesce(F.col("value"), FX.default_value(F.col("kind")))
-    )
-    result = B.attach_bands(values, bands)
-    scorecard = result.select(
-        *ACCOUNT, "cs_model_code", "csf_type",
-        F.round(F.col("value"), 2).alias("g_val"),
-        B.band_score(F.col("value"), F.col("bands")).cast("int").alias("n_val"),
-        *meta,
+    scorecard = banded_values(per_day, spec_keys, bands).select(
+        *ACCOUNT, "cs_model_code", "csf_type", F.round(F.col("value"), 2).alias("g_val"), "n_val", *meta
     )
     active = daily.select(*ACCOUNT).distinct()
     no_rows = specs.select(*ACCOUNT, "cs_model_code").distinct().join(active, ACCOUNT, "left_anti").withColumn(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import bands as B
+from ledgerline.operators import backtest, demand
 from ledgerline.operators import factors as FX
 from ledgerline.operators import scorecard as SC
 from ledgerline.operators.window import distinct_refs
@@ -127,6 +128,16 @@ def required_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.required_factors(assignments, factors, bands)
 
 
+def backtest_score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How accounts fared in the month after each band score they once had."""
+    return backtest.backtest_score_bands(ledger(spark, base_dir), *_model_tables(spark, base_dir))
+
+
+def forecast_float_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Float that each account will buy next month, with the ledger's last months forecast as well."""
+    return demand.forecast_float_demand(ledger(spark, base_dir))
+
+
 # Probe values used to exercise every band of every model factor.
 BAND_PROBE_VALUES = [-1.0, 0.0, 0.02, 2.0, 4.999, 5.0, 10.0, 1000.0, 5000.0, 1e7, None]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import text as T
 from ledgerline.operators import wallet as WL
+from ledgerline.operators.overlaps import compare_overlapping_uploads as _compare_overlaps
 from ledgerline.operators.sequence import previous_values
 from ledgerline.operators.statements import keep_successful as _keep_successful
 from ledgerline.sources.tables import read_table
@@ -130,6 +131,18 @@ def balance_continuity(spark: SparkSession, base_dir: str, block_rows: int = 10_
     )
 
 
+def compare_overlapping_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where two uploads of an account cover the same time, how far their transactions agree."""
+    rows = _rows(spark, base_dir).where(F.col("file_of") == WL.TXN_FILE)
+    dated = WL.with_elected_dates(WL.cleaned(rows), WL.file_decisions(rows)).where(F.col("txn_ts").isNotNull() & ~F.col("bad"))
+    entries = dated.select(
+        "run_id", F.date_trunc("minute", "txn_ts").cast("timestamp_ntz").alias("minute"),
+        F.col("amount_c").alias("amount"), F.col("balance_c").alias("balance"),
+    )
+    runs = read_table(spark, base_dir, "upload_requests").select("acc_prvdr_code", F.trim("acc_number").alias("acc_number"), "run_id", "run_seq")
+    return _compare_overlaps(entries, runs)
+
+
 def rmtn_ledger_with_rejects(spark: SparkSession, base_dir: str):
     return WL.wallet_ledger(
         _rows(spark, base_dir),
@@ -381,3 +394,20 @@ SELECT * FROM lg WHERE NOT EXISTS (
     AND h.txn_id IS NOT DISTINCT FROM lg.txn_id
 )
 """
+
+COMPARE_OVERLAPPING_UPLOADS_SQL = WALLET_CTE + """,
+e AS (SELECT DISTINCT run_id, date_trunc('minute', ts) AS minute, amount_c, balance_c FROM d
+      WHERE file_of = 'txn_stmt' AND ts IS NOT NULL AND NOT bad),
+r AS (SELECT u.acc_prvdr_code, trim(u.acc_number) AS acc_number, run_id, u.run_seq, min(minute) AS a, max(minute) AS b
+      FROM e JOIN upload_requests u USING (run_id) GROUP BY ALL),
+p AS (SELECT x.acc_prvdr_code, x.acc_number, x.run_id AS first_run, y.run_id AS second_run,
+             greatest(x.a, y.a) AS overlap_from, least(x.b, y.b) AS overlap_to
+      FROM r x JOIN r y ON x.acc_prvdr_code = y.acc_prvdr_code AND x.acc_number = y.acc_number
+       AND (x.run_seq, x.run_id) < (y.run_seq, y.run_id) AND x.a <= y.b AND y.a <= x.b),
+c AS (SELECT first_run, second_run, minute, amount_c, balance_c,
+             bool_or(e.run_id = first_run) AS f, bool_or(e.run_id = second_run) AS s
+      FROM p JOIN e ON e.run_id IN (first_run, second_run) AND minute BETWEEN overlap_from AND overlap_to GROUP BY ALL)
+SELECT p.acc_prvdr_code, p.acc_number, first_run, second_run, p.overlap_from, p.overlap_to,
+       count_if(f AND s) AS in_both, count_if(f AND NOT s) AS only_first, count_if(s AND NOT f) AS only_second
+FROM p LEFT JOIN c USING (first_run, second_run) GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("align_lagged_commissions", W.ALIGN_LAGGED_COMMISSIONS_SQL),
     ("dominant_account", W.DOMINANT_ACCOUNT_SQL),
     ("balance_continuity", W.BALANCE_CONTINUITY_SQL),
+    ("compare_overlapping_uploads", W.COMPARE_OVERLAPPING_UPLOADS_SQL),
     ("rmtn_ledger", W.RMTN_LEDGER_SQL),
 ]
 
