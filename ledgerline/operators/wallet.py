@@ -181,19 +181,17 @@ def dominant_from_counts(counts: DataFrame, runs: DataFrame) -> DataFrame:
     return out.select("run_id", "top", "share", "requested", passed.alias("pass"))
 
 
-def wallet_ledger(rows: DataFrame, requests: DataFrame, history: DataFrame | None = None,
-                  materialize: bool = True):
-    """Validated, deduplicated ledger rows of every wallet run.
+def valid_rows(rows: DataFrame, requests: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Cleaned, dated and deduplicated rows of every wallet run that passes all checks.
 
-    Returns ``(ledger_rows, rejects)``; ``rejects`` holds one row per failed run
-    with its reason. ``history`` (the stored ledger) removes rows stored before.
+    Returns ``(rows, rejects)``; ``rejects`` holds one row per failed run
+    with its reason.
 
     Every decision is an aggregate into a small per-file or per-run table:
     the date pattern and id presence per file, the month alignment per run,
     then statuses, dominant account and bad amounts per run from one grid
     aggregate of the aligned rows. The rows themselves flow through one chain
-    of joins against those tables, then the keep-last aggregate and the
-    anti join against stored rows.
+    of joins against those tables, then the keep-last aggregate.
     """
     runs = requests_for(requests, PROVIDER)
     raw = rows.join(runs, "run_id")
@@ -236,7 +234,15 @@ def wallet_ledger(rows: DataFrame, requests: DataFrame, history: DataFrame | Non
 
     good = aligned.join(verdict.where(F.col("reason").isNull()).select("run_id", "reports"), "run_id")
     good = good.where(~F.col("reports") | F.coalesce(F.col("status").contains("Successful"), F.lit(False)))
-    kept = dedup_keep_last(good.drop("reports"))
+    return dedup_keep_last(good.drop("reports")), rejects
+
+
+def wallet_ledger(rows: DataFrame, requests: DataFrame, history: DataFrame | None = None, materialize: bool = True):
+    """Validated, deduplicated ledger rows of every wallet run, and its rejects.
+
+    ``history`` (the stored ledger) removes rows stored before, by an anti join.
+    """
+    kept, rejects = valid_rows(rows, requests, materialize)
     ledger_rows = to_ledger_rows(kept)
     if history is not None:
         ledger_rows = rows_not_in(history, ledger_rows, LEDGER_KEY)
