@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import bands as B
 from ledgerline.operators import factors as FX
 from ledgerline.operators.scorecard import account_specs, banded_values
-from ledgerline.operators.window import distinct_refs
+from ledgerline.operators.window import at_midnight, distinct_refs
 from ledgerline.sources.tables import ACCOUNT
 
 
@@ -52,8 +52,7 @@ def backtest_score_bands(ledger: DataFrame, assignments: DataFrame, factors: Dat
     a month start on never change a score of that date.
     """
     rows = distinct_refs(ledger.select("ref_id", "txn_date", "dr_amt", "cr_amt", "comms", "is_float", "balance", *ACCOUNT))
-    at_midnight = F.col("txn_date") == F.to_date("txn_date").cast("timestamp_ntz")
-    daily = FX.daily_rollup(rows.withColumn("at_midnight", at_midnight), [*ACCOUNT, "at_midnight"])
+    daily = FX.daily_rollup(rows.withColumn("at_midnight", at_midnight()), [*ACCOUNT, "at_midnight"])
     latest = ledger.agg(F.to_date(F.max("txn_date"))).first()[0]
     scores = past_scores(daily, assignments, factors, bands, days).where(F.col("scored_at") <= F.lit(latest))
     outcome = daily.groupBy(*ACCOUNT, F.trunc("day", "month").alias("scored_at")).agg(F.sum("comms_sum").alias("next"))

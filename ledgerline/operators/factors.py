@@ -28,6 +28,11 @@ MEAN_KINDS = ("roi", "balance", "max_balance", "purchase")
 RATE_KINDS = ("comms", "monthly_comms", "txns", "debit")
 
 
+DAILY_SUMS = [
+    "n_rows", "bal_sum", "bal_max", "comms_sum", "pos_n", "pos_sum", "nonfloat_n", "float_n", "float_cr_sum", "dr_sum", "cr_sum",
+]
+
+
 def daily_rollup(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per account and day with the partial sums every factor uses."""
     keys = keys or ACCOUNT
@@ -48,6 +53,14 @@ def daily_rollup(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
+def merge_daily(daily: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Daily rollups of different rows brought together, one row for each of ``keys`` and day."""
+    keys = [*(keys or ACCOUNT), "day"]
+    total = lambda c: F.max(c) if c == "bal_max" else F.sum(c)
+    sums = [total(f.name).cast(f.dataType).alias(f.name) for f in daily.schema if f.name in DAILY_SUMS]
+    return daily.groupBy(*keys).agg(*sums)
+
+
 def _member(kind: Column) -> Column:
     """Whether a daily row holds rows that the factor kind uses."""
     return (

@@ -116,8 +116,15 @@ def account_scorecard(
     factor specs -> bucketed aggregates -> band lookup against a broadcast
     band table.
     """
+    return scorecard_of_days(windowed_daily(ledger, days), assignments, factors, bands)
+
+
+def scorecard_of_days(
+    daily: DataFrame, assignments: DataFrame, factors: DataFrame, bands: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``account_scorecard`` from the daily rollup of each account's trailing window."""
     specs, spec_rejects = account_specs(assignments, factors, bands)
-    daily = FX.with_activity(windowed_daily(ledger, days))
+    daily = FX.with_activity(daily)
     meta = ["meta_txn_start_date", "meta_txn_end_date", "meta_txn_days", "meta_cal_days"]
     per_day = daily.join(specs.select(*ACCOUNT, *B.MODEL, "csf_type", "kind", "n"), ACCOUNT)
     spec_keys = ACCOUNT + B.MODEL + ["csf_type"] + meta

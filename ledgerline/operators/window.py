@@ -42,3 +42,16 @@ def trailing_window(ledger: DataFrame, days: int = 90, keys: list[str] | None =
         .where(F.col("txn_date") > window_cutoff(F.col("_last_txn"), days))
         .drop("_last_txn")
     )
+
+
+def at_midnight(ts: str = "txn_date") -> Column:
+    """Whether a time is midnight, which the first day of a window leaves out."""
+    return F.col(ts) == F.to_date(ts).cast("timestamp_ntz")
+
+
+def trailing_days(daily: DataFrame, days: int = 90, keys: list[str] | None = None) -> DataFrame:
+    """``trailing_window`` on a daily rollup that keeps rows at midnight apart (``at_midnight``)."""
+    keys = keys or ACCOUNT
+    last = daily.groupBy(*keys).agg(F.date_sub(F.max("day"), days - 1).alias("_opens"))
+    inside = (F.col("day") > F.col("_opens")) | ((F.col("day") == F.col("_opens")) & ~F.col("at_midnight"))
+    return daily.join(last, keys).where(inside).drop("_opens")

@@ -1,22 +1,37 @@
-"""Append ledger rows arriving as a stream, keeping only rows not seen yet.
-
-The stream is deduplicated on (ledger key, ref_id) by Spark's stateful
-deduplication: the state store remembers every pair already written, with no
-watermark, so a row is never dropped for arriving late and a copy is never
-written twice. Rows land in a Parquet file sink, which together with the
-checkpoint gives exactly-once output across restarts. A key can receive a
-later row with a greater ref_id; the current view keeps, per key, the row
-with the greatest ref_id.
+"""Append ledger rows arriving as a stream, keeping only keys not stored yet.
+
+The target table is partitioned by the month of the transaction. A
+micro-batch looks its keys up in the months that it holds, however late they
+are, and appends only rows whose key is in none of them; nothing is kept in
+the stream's own state. A stored key may still turn up with a greater ref_id.
+Such rows go to a small table beside the target, and readers put them in the
+place of the stored ones.
+
+Micro-batch ``e`` writes to ``epoch=e`` folders with overwrite and looks at
+earlier ones only, so a replayed one replaces its own output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerline.operators.joins import null_safe_condition, rows_not_in
 from ledgerline.operators.statements import keep_last
 from ledgerline.sources.tables import LEDGER_COLUMNS, LEDGER_KEY
+from ledgerline.streaming.common import epoch_path, read_epochs
+
+NO_DATE = "none"  # month of rows without a date
+
+
+def _write(df: DataFrame, root: str, epoch_id: int) -> None:
+    df.write.mode("overwrite").partitionBy("month").parquet(epoch_path(root, epoch_id))
+
+
+def _stored(spark: SparkSession, root: str, like: DataFrame, before: int | None = None) -> DataFrame:
+    return read_epochs(spark, root, like, before).withColumn("month", F.col("month").cast("string"))
 
 
 def start_append_new(
@@ -29,20 +44,32 @@ def start_append_new(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the job: new files under ``source_dir`` → unseen rows appended
-    to ``target_dir``."""
+    """Start the job: new files under ``source_dir`` → rows with unseen keys
+    appended to ``target_dir/rows``, newer versions of stored rows to
+    ``target_dir/newer``. Read both with ``current_rows``."""
     keys = keys or LEDGER_KEY
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        month = F.coalesce(F.date_format("txn_date", "yyyy-MM"), F.lit(NO_DATE))
+        arrived = keep_last(batch, keys, ["ref_id"]).withColumn("month", month).persist()
+        months = [r["month"] for r in arrived.select("month").distinct().collect()]  # one row a month
+        stored = _stored(batch.sparkSession, f"{target_dir}/rows", arrived, epoch_id).where(F.col("month").isin(months)).select(*keys, "ref_id")
+        _write(rows_not_in(stored, arrived, keys), f"{target_dir}/rows", epoch_id)
+        newer = null_safe_condition(arrived, stored, keys) & (arrived["ref_id"] > stored["ref_id"])
+        _write(arrived.join(stored, newer, "left_semi"), f"{target_dir}/newer", epoch_id)
+        arrived.unpersist()
+
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    rows = reader.parquet(source_dir).dropDuplicates(keys + ["ref_id"])
-    writer = rows.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir)
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.outputMode("append").start()
+    return writer.start()
 
 
 def current_rows(spark: SparkSession, target_dir: str, keys: list[str] | None = None) -> DataFrame:
     """The appended rows, one per key: the one with the greatest ref_id."""
     keys = keys or LEDGER_KEY
-    rows = spark.read.parquet(target_dir).select(*LEDGER_COLUMNS)
-    return keep_last(rows, keys, ["ref_id"])
+    rows = spark.read.parquet(f"{target_dir}/rows").select(*LEDGER_COLUMNS)
+    newer = keep_last(read_epochs(spark, f"{target_dir}/newer", rows).select(*LEDGER_COLUMNS), keys, ["ref_id"])
+    return rows_not_in(newer, rows, keys).unionByName(newer)
