@@ -35,3 +35,5 @@ def test_files_of_a_run_may_land_apart(spark, data_root):
     assert _rows(ingested_ledger(spark, f"{work}/out")) == _rows(ledger.select(*LEDGER_OUT))
     assert _rows(ingested_rejects(spark, f"{work}/out")) == _rows(rejects.select("run_id", "reason"))
     assert rejects.where(F.col("reason").isNotNull()).count() > 0
+    written = spark.read.parquet(f"{work}/out/ledger").select(*LEDGER_OUT)
+    assert written.count() == written.distinct().count()  # what holds already is not written again
