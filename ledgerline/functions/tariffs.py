@@ -75,14 +75,15 @@ def band_fee(amount: Column, table: list[tuple], column: int) -> Column:
 
 
 def umtn_fee(amount: Column, txn_type: Column, description: Column) -> Column:
-    """Tariff commission of a wallet workbook row (null when no schedule)."""
+    """Tariff commission of a wallet workbook row (null without a schedule or above the last band)."""
     desc = F.lower(description)
     own_airtime = F.coalesce(desc.contains("mtn") | desc.contains("africell"), F.lit(False))
     easyload = F.coalesce(desc.contains("easyload"), F.lit(False))
     utility = F.coalesce(desc.contains("umeme") | desc.contains("nwsc"), F.lit(False))
     bill = txn_type == "BILL PAYMENT"
     return (
-        F.when(txn_type.isin("CASH_OUT", "WITHDRAW_MONEY"), band_fee(amount, UMTN_TARIFF, UMTN_SCHEDULES["cash_out"]))
+        F.when(amount > UMTN_TARIFF[-1][0], F.lit(None).cast(MONEY))  # no fee is known beyond the last band, of any schedule
+        .when(txn_type.isin("CASH_OUT", "WITHDRAW_MONEY"), band_fee(amount, UMTN_TARIFF, UMTN_SCHEDULES["cash_out"]))
         .when(txn_type.isin("CASH_IN", "DEPOSIT_MONEY"), band_fee(amount, UMTN_TARIFF, UMTN_SCHEDULES["cash_in"]))
         .when(bill & own_airtime & easyload, F.lit(0).cast(MONEY))
         .when(bill & own_airtime, fee_value(amount, UMTN_AIRTIME_BILL_RATE))

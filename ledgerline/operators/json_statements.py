@@ -41,8 +41,10 @@ SNAKE = {
 
 def parse_bodies(bodies: DataFrame, body: str = "body") -> DataFrame:
     """Add ``records`` (null when the body is not a JSON array of objects)."""
-    text, records = F.regexp_replace(body, r"^\s+|\s+$", ""), F.from_json(F.col(body), BODY, {"mode": "PERMISSIVE"})
-    array = text.startswith("[") & text.endswith("]") & F.json_array_length(body).isNotNull()
+    records = F.from_json(F.col(body), BODY, {"mode": "PERMISSIVE"})
+    # Parsers stop where the array ends; inside another array, what follows it must be valid as well.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    array = F.regexp_replace(body, r"^\s+", "").startswith("[") & F.coalesce(alone, F.lit(False)) & F.json_array_length(body).isNotNull()
     return bodies.withColumn("records", F.when(array & ~F.exists(records, lambda r: r.isNull()), records))
 
 

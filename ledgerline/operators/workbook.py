@@ -85,9 +85,8 @@ def workbook_ledger(rows: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
     rejects = prep.where(F.col("txn_ts").isNull()).select(
         "run_id", "stmt_id", "row_no", F.lit("date does not parse").alias("reason")
     )
-    good = prep.where(F.col("txn_ts").isNotNull())
-    imputed = impute_commissions(good)
-    netted = deduct_withholding(imputed, "comms_i")
+    # Whether a run reports commissions or tax is asked of all its rows, also those without a valid date.
+    netted = deduct_withholding(impute_commissions(prep), "comms_i").where(F.col("txn_ts").isNotNull())
     debit, credit = sides_by_type(F.col("amount_u"), F.col("txn_type"), unsigned_credit=True)
     ledger = netted.select(
         "run_id", "acc_number", "txn_id",

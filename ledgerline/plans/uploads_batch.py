@@ -124,7 +124,9 @@ def process_batch(spark: SparkSession, base_dir: str, work_dir: str | None = Non
 
     # Export, then require rows: a run that exported nothing fails here.
     ok_requests = requests.join(ok_runs, "run_id", "left_semi")
+    # Rejected rows alone don't fail a run; they stay listed in the folder's export_rejects.
     exported, provider_rejects = export_stage(spark, base_dir, ok_requests, ok_runs, work)
+    provider_rejects = provider_rejects.join(exported.select("run_id"), "run_id", "left_anti")
     empty = ok_runs.join(exported.select("run_id"), "run_id", "left_anti").join(
         provider_rejects.select("run_id"), "run_id", "left_anti").select(
         "run_id", F.lit("export").alias("stage"), F.lit("no statement rows").alias("reason"))

@@ -73,6 +73,7 @@ def _signed_sql(c: str) -> str:
 
 
 _FEE_SQL = f"""CASE
+  WHEN amount_u > 7000000 THEN NULL
   WHEN txn_type IN ('CASH_OUT', 'WITHDRAW_MONEY') THEN {band_fee_sql('amount_u', UMTN_TARIFF, UMTN_SCHEDULES['cash_out'])}
   WHEN txn_type IN ('CASH_IN', 'DEPOSIT_MONEY') THEN {band_fee_sql('amount_u', UMTN_TARIFF, UMTN_SCHEDULES['cash_in'])}
   WHEN txn_type = 'BILL PAYMENT' AND coalesce(contains(lower(description), 'mtn') OR contains(lower(description), 'africell'), FALSE)
@@ -126,7 +127,7 @@ FROM u1
 UMTN_WORKBOOK_LEDGER_SQL = _WORKBOOK_CTE + """,
 g AS (
   SELECT u1.*, trim(q.acc_number) AS acc_number FROM u1 JOIN upload_requests q USING (run_id)
-  WHERE q.acc_prvdr_code = 'UMTN' AND u1.ts IS NOT NULL
+  WHERE q.acc_prvdr_code = 'UMTN'
 ),
 z AS (
   SELECT run_id, bool_and(coalesce(comms_u = 0, FALSE)) AS all_zero, bool_and(coalesce(tax_u = 0, FALSE)) AS no_tax
@@ -143,5 +144,5 @@ SELECT run_id, acc_number, txn_id, ts AS txn_date, txn_type,
        CAST(CASE WHEN txn_type IN ('CASH_IN', 'BILL_PAYMENT', 'ADJUSTMENT', 'DEBIT') THEN 0 ELSE amount_u END AS DECIMAL(20, 4)) AS cr_amt,
        CAST(comms_i - tax_n AS DECIMAL(20, 4)) AS comms,
        FALSE AS is_float, balance_c AS balance
-FROM t
+FROM t WHERE ts IS NOT NULL
 """

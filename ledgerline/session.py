@@ -62,19 +62,18 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     A cluster names it in ``spark.checkpoint.dir`` (shared storage); that
     setting always wins. Only when it is absent is a folder chosen here:
     ``fallback`` if given, else (in local mode only, where the machine's
-    disk is the whole cluster) a fresh temporary folder. It is recorded in
-    the session so later calls agree. A cluster session without the setting
+    disk is the whole cluster) a fresh temporary folder. It becomes the Spark
+    context's checkpoint folder, which later calls find there. A cluster session without the setting
     is an error: a machine-local folder would not survive a lost executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if fallback is None and not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder for checkpoints and stage tables")
     chosen = fallback or tempfile.mkdtemp(prefix="ledgerline-")
-    spark.conf.set("spark.checkpoint.dir", chosen)
     spark.sparkContext.setCheckpointDir(chosen)
-    return chosen.rstrip("/")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

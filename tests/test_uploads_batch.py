@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.operators import staging as ST
+from ledgerline.operators.workbook import workbook_ledger
 from ledgerline.plans import uploads_batch as UB
-from ledgerline.sources.tables import LEDGER_KEY
+from ledgerline.sources.tables import LEDGER_KEY, read_table
 from tests.compare import duck
 
 STAGING_COLS = "run_id string, ref_id string, txn_id string, transform_status string"
@@ -113,6 +114,14 @@ def test_batch_on_odd_tables(spark, odd_dir, scratch):
     for r in report:
         assert r.first_message in r.messages
 
+    # Rejected rows don't take the rest of their run along.
+    row_rejects = spark.read.parquet(os.path.join(result.work_dir, "export_rejects")).where("reason = 'date does not parse'")
+    workbook = workbook_ledger(read_table(spark, odd_dir, "umtn_rows"), read_table(spark, odd_dir, "upload_requests"))[0]
+    routed = spark.read.parquet(os.path.join(result.work_dir, "routed"))
+    kept = workbook.join(row_rejects, "run_id", "left_semi").join(routed, "run_id", "left_semi")
+    assert kept.count() > 0
+    assert staging.join(kept, "run_id", "left_semi").count() == kept.count()
+
 
 def test_staged_txn_id_for_scans(spark):
     rows = spark.createDataFrame(
