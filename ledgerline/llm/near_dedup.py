@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -29,7 +29,9 @@ from ledgerline.llm.text_arrays import TextBlock, mix, row_slices
 from ledgerline.session import new_work_dir
 
 SHINGLE = 5
+DIGEST = "__text_digest"
 FIRST_SIGNATURES = 4  # give each text one pair; all signatures then pair only texts that are not in one group yet
+PAIRS_AT_ONCE = 128  # whose words a Python process holds as arrays
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MOST = np.uint64(2**64 - 1)
 
@@ -193,14 +195,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, functions: int = 2
     functions, fewer the closer they are. Where most of a text is a passage
     that many others carry, the runs outside it count: if two such texts share
     a tenth of these, about one pair in twelve is missed, at a third hardly any. Texts without words are never
-    duplicates. Of repeated rows with the smallest id all are kept.
+    duplicates. One row of each group is kept, also where rows repeat its smallest id.
     """
     spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "near-dedup")
     key = F.unhex(F.md5("text")).alias("text_digest")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
-            for start, stop in row_slices(x["text"], 2 << 20):
+            for start, stop in row_slices(x["text"], 1 << 20):
                 words, counts = TextBlock(x["text"][start:stop]).words()
                 some = np.flatnonzero(counts)
                 if len(some):
@@ -221,7 +223,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, functions: int = 2
     texts = spark.read.parquet(f"{work}/texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for x in batches:
+        for x in (b.slice(i, PAIRS_AT_ONCE) for b in batches for i in range(0, b.num_rows, PAIRS_AT_ONCE)):
             both = [tuple(np.frombuffer(v, np.uint32).astype(np.int64) for v in p) for p in zip(x["one"].to_pylist(), x["other"].to_pylist(), strict=True)]
             linked = similar(both, similarity)
             again = [own_signatures(b, a, functions).view(np.int64) if more and not same else None for (a, b), more, same in zip(both, x["more"].to_pylist(), linked, strict=True)]
@@ -274,18 +276,27 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, functions: int = 2
     grouped = texts.select("doc_id", "text_digest").join(roots, "text_digest")
     first = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id")
     groups = grouped.groupBy("root").agg(F.min(first).alias("first"), F.count("*").alias("size")).where("size > 1")
-    member = grouped.select("text_digest", "root").distinct().join(groups, "root").select(F.col("text_digest").alias("of"), "first", "size")
+    member = grouped.select("text_digest", "root").distinct().join(groups, "root").select(F.col("text_digest").alias("of"), "root", "first", "size")
     alone = F.col("size").isNull()
-    return docs.select("doc_id", key).join(member, F.col("text_digest") == F.col("of"), "left").select(
+    rows = docs.select("doc_id", key).join(member, F.col("text_digest") == F.col("of"), "left")
+    same_id = Window.partitionBy("doc_id", F.coalesce("root", F.xxhash64("text_digest"))).orderBy("text_digest")  # one row, unless ids repeat
+    return rows.withColumn("nth", F.row_number().over(same_id)).select(
         "doc_id", "text_digest",
         F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("group_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-        (alone | F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).alias("kept"),
+        (alone | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("nth") == 1))).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One document of each group of near duplicates, with all columns of ``docs``."""
-    gone = near_duplicates(docs, similarity).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"), F.col("text_digest").alias("gone_digest")).distinct()
-    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.unhex(F.md5(docs["text"])) == gone["gone_digest"])
-    return docs.join(gone, same, "left_anti")
+    judged = near_duplicates(docs, similarity).where("group_size > 1").groupBy("doc_id", "text_digest").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    path = new_work_dir(docs.sparkSession, "near-dedup-judged")
+    judged.where("NOT kept OR rows > 1").write.parquet(path)
+    special = docs.sparkSession.read.parquet(path).select(F.col("doc_id").alias("of"), F.col("text_digest").alias("of_digest"), "kept")
+    digest = F.unhex(F.md5(docs["text"]))
+    same = docs["doc_id"].eqNullSafe(special["of"]) & (digest == special["of_digest"])
+    repeated = docs.withColumn(DIGEST, digest)
+    once = special.where("kept")
+    repeated = repeated.join(once, repeated["doc_id"].eqNullSafe(once["of"]) & (repeated[DIGEST] == once["of_digest"]), "left_semi")
+    return docs.join(special, same, "left_anti").unionByName(repeated.dropDuplicates(["doc_id", DIGEST]).drop(DIGEST))

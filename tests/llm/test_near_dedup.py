@@ -73,3 +73,14 @@ def test_copies_are_found_among_texts_with_a_common_passage(documents):
         docs += [common + own, common + [pick.randrange(10**9) if i % 5 == 2 and i < 55 else w for i, w in enumerate(own)]]
     got = rows(near_duplicates(documents([(i, " ".join(map(str, d))) for i, d in enumerate(docs)])))
     assert {r["doc_id"]: r["group_id"] for r in got} == {i: i - i % 2 for i in range(len(docs))}
+
+
+def test_one_row_of_a_group_stays_where_ids_repeat(documents):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = documents([(1, text), (1, text), (1, text + " end"), (2, text), (None, "other words"), (None, "other words"), (None, "single"), (3, None), (3, None)])
+    got = rows(near_duplicates(docs))
+    assert sum(r["kept"] for r in got if r["group_id"] == 1) == 1 and len(got) == 9
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = [(r["doc_id"], r["text"]) for r in rows(kept)]
+    assert sorted(found, key=str)[1:] == sorted([(3, None), (3, None), (None, "other words"), (None, "single")], key=str) and found.count((1, text)) + found.count((1, text + " end")) == 1
