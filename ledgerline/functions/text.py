@@ -83,3 +83,13 @@ def flag_class(is_commission: Column, is_float_transfer: Column, is_float_purcha
 
 def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
+
+
+def party_identifier(c: str | Column) -> Column:
+    """Operator identifier in scanned counterparty text, as ``FRI:256793134868``.
+
+    Only ASCII letters, digits, ``:``, ``/`` and ``@`` belong to one. It starts
+    at the first capital F, if there is one, and has 16 characters at most.
+    """
+    kept = F.regexp_replace(_c(c), "[^A-Za-z0-9:/@]", "")
+    return F.substring(F.regexp_replace(kept, "^[^F]*(?=F)", ""), 1, 16)

@@ -263,3 +263,25 @@ def scan_ledger(cells: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
     no_balance = roles.select("stmt_id").distinct().join(has_balance, "stmt_id", "left_anti").withColumn(
         "reason", F.lit("no balance column"))
     return out, role_rejects.unionByName(no_balance)
+
+
+MERGED_CELL_WORDS, MERGED_BALANCE_WORDS = 7, 3
+_SCAN_WORD = r"(?U)[^\s\x1C-\x1F]+"
+
+
+def drop_merged_rows(cells: DataFrame) -> DataFrame:
+    """Rows (``stmt_id``, ``page_no``, ``row_no``) that hold one transaction.
+
+    Text recognition sometimes runs several rows into one. Then a cell has
+    ``MERGED_CELL_WORDS`` words or more, or the balance, a single number
+    otherwise, has ``MERGED_BALANCE_WORDS``. The balance column is the first
+    one headed BALANCE on any page; without one only the first test applies.
+    Where tables of a page overlap, the later table's cell counts.
+    """
+    row = ["stmt_id", "page_no", "row_no"]
+    top = cells.groupBy(*row, "col_no").agg(F.max_by(F.struct("text"), "table_no").alias("cell")).select(*row, "col_no", "cell.text")
+    heading = (F.col("row_no") == 0) & (F.upper(F.trim("text")) == "BALANCE")
+    balance = top.where(heading).groupBy("stmt_id").agg(F.min("col_no").alias("balance_col"))
+    words = F.coalesce(F.regexp_count("text", F.lit(_SCAN_WORD)), F.lit(0))
+    most = F.when(F.col("col_no") == F.col("balance_col"), MERGED_BALANCE_WORDS).otherwise(MERGED_CELL_WORDS)
+    return top.join(balance, "stmt_id", "left").groupBy(*row).agg(F.max(words >= most).alias("merged")).where("NOT merged").select(*row)

@@ -133,3 +133,24 @@ def pair_commissions(rows: DataFrame, amount: str = "amount_u", order: str = "ro
         rows.withColumn("comms_p", paired.cast(A.MONEY))
         .where(~F.coalesce(txn_type.isin(COMMISSION_ROW_TYPE, TAX_ROW_TYPE), F.lit(False)))
     )
+
+
+def audit_commissions(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Reported commissions of each account and month against the tariff.
+
+    Returns ``acc_number``, ``month`` (first day), ``n_txns``, ``reported``
+    (before tax) and ``expected``. Runs that report no commission at all say
+    nothing and are left out, and so are rows without a valid date. A
+    transaction that several uploads hold counts once, as the first upload
+    has it, so uploading a workbook again changes nothing.
+    """
+    prep = cleaned(rows)
+    silent = run_all_zero(prep, "comms_u", "silent").where("silent").select("run_id")
+    runs = requests.select("run_id", "run_seq", F.trim("acc_number").alias("acc_number"))
+    valid = with_tariff_fee(prep.where(F.col("txn_ts").isNotNull())).join(silent, "run_id", "left_anti").join(runs, "run_id")
+    order = F.struct("run_seq", "run_id", -F.col("row_no"), "stmt_id")
+    once = valid.groupBy("acc_number", "txn_ts", "amount_u", "txn_id").agg(F.min_by(F.struct("comms_u", "fee"), order).alias("first"))
+    total = lambda c: F.sum(F.coalesce(F.col(c), F.lit(0))).cast("decimal(30,4)")
+    return once.groupBy("acc_number", F.trunc("txn_ts", "month").alias("month")).agg(
+        F.count("*").alias("n_txns"), total("first.comms_u").alias("reported"), total("first.fee").alias("expected")
+    )

@@ -55,6 +55,11 @@ def umtn_workbook_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return umtn_workbook_ledger_with_rejects(spark, base_dir)[0]
 
 
+def audit_commissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reported commissions against the operator's tariff, per account and month."""
+    return WB.audit_commissions(_rows(spark, base_dir), read_table(spark, base_dir, "upload_requests"))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over the stored tables.
 
@@ -146,3 +151,15 @@ SELECT run_id, acc_number, txn_id, ts AS txn_date, txn_type,
        FALSE AS is_float, balance_c AS balance
 FROM t WHERE ts IS NOT NULL
 """
+
+AUDIT_COMMISSIONS_SQL = _WORKBOOK_CTE + """,
+s AS (SELECT run_id FROM u1 GROUP BY 1 HAVING bool_and(coalesce(comms_u = 0, FALSE))),
+o AS (
+  SELECT trim(q.acc_number) AS acc_number, u1.*, row_number() OVER (
+           PARTITION BY trim(q.acc_number), ts, amount_u, txn_id ORDER BY q.run_seq, run_id, row_no DESC, stmt_id) AS nth
+  FROM u1 JOIN upload_requests q USING (run_id) WHERE ts IS NOT NULL AND run_id NOT IN (SELECT run_id FROM s)
+)
+SELECT acc_number, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n_txns,
+       CAST(sum(comms_u) AS DECIMAL(30, 4)) AS reported, CAST(sum(coalesce(fee, 0)) AS DECIMAL(30, 4)) AS expected
+FROM o WHERE nth = 1 GROUP BY 1, 2
+"""

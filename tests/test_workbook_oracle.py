@@ -15,6 +15,7 @@ CASES = [
     ("impute_commissions", WP.IMPUTE_COMMISSIONS_SQL),
     ("split_by_type", WP.SPLIT_BY_TYPE_SQL),
     ("umtn_workbook_ledger", WP.UMTN_WORKBOOK_LEDGER_SQL),
+    ("audit_commissions", WP.AUDIT_COMMISSIONS_SQL),
 ]
 
 
