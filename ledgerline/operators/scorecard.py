@@ -98,6 +98,13 @@ def banded_values(per_day: DataFrame, keys: list[str], bands: DataFrame) -> Data
     return B.attach_bands(values, bands).select(*keys, "value", score.alias("n_val"))
 
 
+def factor_values(daily: DataFrame, assignments: DataFrame, factors: DataFrame, bands: DataFrame) -> DataFrame:
+    """The model, ``csf_type`` and unrounded ``value`` of every account that the scorecard keeps."""
+    specs, _ = account_specs(assignments, factors, bands)
+    per_day = daily.join(specs.select(*ACCOUNT, *B.MODEL, "csf_type", "kind", "n"), ACCOUNT)
+    return banded_values(per_day, [*ACCOUNT, *B.MODEL, "csf_type"], bands).select(*B.FACTOR, "value")
+
+
 def account_scorecard(
     ledger: DataFrame,
     assignments: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import bands as B
-from ledgerline.operators import backtest, demand
+from ledgerline.operators import backtest, demand, redraw, turnover
 from ledgerline.operators import factors as FX
 from ledgerline.operators import scorecard as SC
 from ledgerline.operators.window import distinct_refs
@@ -138,6 +138,18 @@ def forecast_float_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.forecast_float_demand(ledger(spark, base_dir))
 
 
+def float_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each float purchase had been paid out again."""
+    return turnover.float_turnover(ledger(spark, base_dir))
+
+
+def redraw_score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each model's score bands, redrawn from the factor values of today's scorecard."""
+    assignments, factors, bands = _model_tables(spark, base_dir)
+    values = SC.factor_values(_daily(spark, base_dir), assignments, factors, bands)
+    return redraw.redraw_bands(values.withColumn("value", F.round("value", 6)), bands)
+
+
 # Probe values used to exercise every band of every model factor.
 BAND_PROBE_VALUES = [-1.0, 0.0, 0.02, 2.0, 4.999, 5.0, 10.0, 1000.0, 5000.0, 1e7, None]
 
@@ -452,3 +464,13 @@ SELECT res.acc_prvdr_code, res.acc_number, res.cs_model_code, res.csf_type,
        act.meta_txn_start_date, act.meta_txn_end_date, act.meta_txn_days, act.meta_cal_days
 FROM res JOIN act USING (acc_prvdr_code, acc_number)
 """
+
+FLOAT_TURNOVER_SQL = """
+WITH r AS (SELECT DISTINCT ref_id, acc_prvdr_code, acc_number, txn_date, cr_amt, dr_amt, is_float FROM ledger_history),
+m AS (SELECT acc_prvdr_code, acc_number, txn_date, sum(greatest(dr_amt, 0)) AS paid FROM r GROUP BY ALL),
+t AS (SELECT *, sum(paid) OVER (PARTITION BY acc_prvdr_code, acc_number ORDER BY txn_date) AS total FROM m),
+b AS (SELECT r.*, t.total AS before FROM r JOIN t USING (acc_prvdr_code, acc_number, txn_date) WHERE is_float AND cr_amt > 0)
+SELECT b.ref_id, b.acc_prvdr_code, b.acc_number, b.txn_date AS bought_at, b.cr_amt AS amount, min(t.txn_date) AS paid_out_at
+FROM b LEFT JOIN t ON b.acc_prvdr_code = t.acc_prvdr_code AND b.acc_number = t.acc_number AND t.txn_date > b.txn_date AND t.total - b.before >= b.cr_amt
+GROUP BY ALL
+"""
