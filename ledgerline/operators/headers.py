@@ -29,6 +29,8 @@ HEADER_FIELDS = {
     "From Name": "from_name", "To": "to_party", "To Name": "to_name", "Amount": "amount", "Fee": "fee",
     "Balance": "balance",
 }
+# Names that give a field only where the usual name is missing.
+OTHER_NAMES = {"CurrencyBalance": "Balance"}
 # Fields found by the closest header when no exact name gives them.
 FUZZY_TARGETS = {"From Handler Name": "from_name", "To Handler Name": "to_name"}
 REQUIRED_FIELDS = ["txn_date", "txn_type", "from_party", "to_party", "amount", "balance"]
@@ -99,7 +101,10 @@ def discover_headers(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     # instead of re-deriving the column names.
     checkpoint_root(cells.sparkSession)
     names = names.checkpoint(eager=True)
-    named = names.select(*FILE, "has_header", F.posexplode("_names").alias("col_no", "header"))
+    usual = F.col("_names")
+    for other, name in OTHER_NAMES.items():
+        usual = F.when(F.array_contains("_names", name), usual).otherwise(F.transform(usual, lambda n: F.when(n == other, F.lit(name)).otherwise(n)))
+    named = names.select(*FILE, "has_header", F.posexplode(usual).alias("col_no", "header"))
     exact = F.element_at(F.create_map(*[F.lit(x) for kv in HEADER_FIELDS.items() for x in kv]), F.col("header"))
     named = named.withColumn("field", exact)
 

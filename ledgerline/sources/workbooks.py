@@ -4,8 +4,9 @@ text``.
 An XLSX file is a zip of XML parts, so workbooks go through the archive
 expansion (every member) and their sheet and shared-string parts are parsed
 on the JVM with regular expressions; shared strings are joined in by their
-position. Sheets are numbered by their part name and named from the
-workbook part. Rows and columns are zero-based; numeric cells can be cut to
+position. Sheets are numbered and named in the workbook's own order, which
+its relationships part ties to the sheet parts; without one, parts count in
+order of their number. Rows and columns are zero-based; numeric cells can be cut to
 their integer text, as some providers' exports need.
 """
 
@@ -19,6 +20,7 @@ from ledgerline.sources.files import ALL, expand_archives
 SHEET_PART = r"^xl/worksheets/sheet([0-9]+)\.xml$"
 STRINGS_PART = "xl/sharedStrings.xml"
 WORKBOOK_PART = "xl/workbook.xml"
+RELATIONS_PART = "xl/_rels/workbook.xml.rels"
 CELL = r'(?s)<c\s[^>]*?r="([A-Z]+)([0-9]+)"[^>]*?(?:/>|>(.*?)</c>)'
 CELL_TYPE = r'(?s)<c\s[^>]*?r="[A-Z]+[0-9]+"[^>]*?\bt="([a-zA-Z]+)"'
 
@@ -46,19 +48,25 @@ def workbook_cells(files: DataFrame, first_sheet_only: bool = False, integer_num
         "run_id", "path", F.posexplode(F.regexp_extract_all("xml", F.lit(r"(?s)<si>(.*?)</si>"), 1)).alias("idx", "si"))
     strings = strings.select("run_id", "path", "idx", _xml_text(F.col("si")).alias("shared"))
 
-    names = parts.where(F.col("member_name") == WORKBOOK_PART).select(
-        "run_id", "path",
-        F.posexplode(F.regexp_extract_all("xml", F.lit(r'<sheet\s[^>]*?name="([^"]*)"'), 1)).alias("pos", "sheet"))
-    names = names.select("run_id", "path", (F.col("pos") + 1).alias("sheet_no"), _xml_text(F.col("sheet")).alias("sheet"))
+    tags = lambda part, tag: parts.where(F.col("member_name") == part).select(
+        "run_id", "path", F.posexplode(F.regexp_extract_all("xml", F.lit(rf"<{tag}\s[^>]*>"), 0)).alias("pos", "tag"))
+    attribute = lambda name: F.regexp_extract("tag", rf'\s{name}="([^"]*)"', 1)
+    targets = tags(RELATIONS_PART, "Relationship").select(
+        "run_id", "path", attribute("Id").alias("rel"), F.regexp_extract(attribute("Target"), r"sheet([0-9]+)\.xml$", 1).try_cast("int").alias("target"))
+    names = tags(WORKBOOK_PART, "sheet").select(
+        "run_id", "path", (F.col("pos") + 1).alias("sheet_no"), _xml_text(attribute("name")).alias("sheet"), attribute("r:id").alias("rel"))
+    names = names.join(targets, ["run_id", "path", "rel"], "left").select(
+        "run_id", "path", "sheet_no", "sheet", F.coalesce("target", "sheet_no").alias("part_no"))
 
     sheets = parts.where(F.col("member_name").rlike(SHEET_PART)).select(
-        "run_id", "path", F.regexp_extract("member_name", SHEET_PART, 1).cast("int").alias("sheet_no"), "xml")
+        "run_id", "path", F.regexp_extract("member_name", SHEET_PART, 1).cast("int").alias("part_no"), "xml")
+    sheets = sheets.join(names, ["run_id", "path", "part_no"], "left").withColumn("sheet_no", F.coalesce("sheet_no", "part_no"))
     if first_sheet_only:
         sheets = sheets.where(F.col("sheet_no") == 1)
-    raw = sheets.select("run_id", "path", "sheet_no",
+    raw = sheets.select("run_id", "path", "sheet_no", "sheet",
                         F.explode(F.regexp_extract_all("xml", F.lit(r'(?s)(<c\s[^>]*?(?:/>|>.*?</c>))'), 1)).alias("c"))
     cells = raw.select(
-        "run_id", "path", "sheet_no",
+        "run_id", "path", "sheet_no", "sheet",
         (F.regexp_extract("c", CELL, 2).cast("bigint") - 1).alias("row_no"),
         column_number(F.regexp_extract("c", CELL, 1)).alias("col_no"),
         F.regexp_extract("c", CELL_TYPE, 1).alias("kind"),
@@ -77,7 +85,5 @@ def workbook_cells(files: DataFrame, first_sheet_only: bool = False, integer_num
     if integer_numbers:
         whole = F.col("v").try_cast("double").cast("long").cast("string")
         value = F.when(numeric & whole.isNotNull(), whole).otherwise(value)
-    out = with_strings.select(cells["run_id"], cells["path"], "sheet_no", "row_no", "col_no",
-                              F.when(value == "", F.lit(None)).otherwise(value).alias("text"))
-    return out.join(names, ["run_id", "path", "sheet_no"], "left").select(
-        "run_id", "path", "sheet_no", "sheet", "row_no", "col_no", "text")
+    return with_strings.select(cells["run_id"], cells["path"], "sheet_no", "sheet", "row_no", "col_no",
+                               F.when(value == "", F.lit(None)).otherwise(value).alias("text"))

@@ -190,3 +190,27 @@ def test_predicted_names_by_hand(spark):
 def test_column_numbers(spark):
     df = spark.createDataFrame([("A",), ("Z",), ("AA",), ("AB",), ("BA",)], "c string")
     assert [r[0] for r in df.select(WK.column_number(F.col("c"))).collect()] == [0, 25, 26, 27, 52]
+
+
+def test_sheets_follow_the_workbook_order(spark):
+    # Made-up workbook whose first sheet is stored as the second part.
+    sheet = lambda text: f'<worksheet><row r="1"><c r="A1" t="inlineStr"><is><t>{text}</t></is></c></row></worksheet>'.encode()
+    parts = [("xl/worksheets/sheet1.xml", sheet("later")), ("xl/worksheets/sheet2.xml", sheet("earlier"))]
+    book = b'<workbook><sheets><sheet name="One" sheetId="2" r:id="rId7"/><sheet r:id="rId3" name="Two" sheetId="1"/></sheets></workbook>'
+    links = b'<Relationships><Relationship Id="rId3" Target="worksheets/sheet1.xml"/><Relationship Target="/xl/worksheets/sheet2.xml" Id="rId7"/></Relationships>'
+    files = spark.createDataFrame([
+        ("r1", "/a.xlsx", _zip([*parts, ("xl/workbook.xml", book), ("xl/_rels/workbook.xml.rels", links)])), ("r2", "/b.xlsx", _zip(parts)),
+    ], "run_id string, path string, content binary")
+    found = {(r["run_id"], r["sheet_no"], r["sheet"], r["text"]) for r in WK.workbook_cells(files).collect()}
+    assert found == {("r1", 1, "One", "earlier"), ("r1", 2, "Two", "later"), ("r2", 1, None, "later"), ("r2", 2, None, "earlier")}
+    assert {r["text"] for r in WK.workbook_cells(files, first_sheet_only=True).collect()} == {"earlier", "later"}
+
+
+def test_currency_balance_stands_in_for_balance(spark):
+    # Made-up files; the second has both columns.
+    headers = ["Date", "Type", "From", "To", "Amount", "CurrencyBalance"]
+    values = ["2024-01-01 10:00:00", "Deposit", "1", "2", "5", "900"]
+    cells = [("r", stmt, "txn_stmt", row, i, text) for stmt, more in (("a", []), ("b", ["Balance"])) for row, line in ((0, headers + more), (1, values + ["7"] * len(more))) for i, text in enumerate(line)]
+    rows, rejects = HD.discover_headers(spark.createDataFrame(cells, "run_id string, stmt_id string, file_of string, row_no long, col_no int, text string"))
+    assert {(r["stmt_id"], r["balance"]) for r in rows.collect()} == {("a", "900"), ("b", "7")}
+    assert rejects.count() == 0
