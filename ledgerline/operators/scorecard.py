@@ -145,17 +145,22 @@ def scorecard_of_days(
     return scorecard, spec_rejects.unionByName(no_rows)
 
 
-def factor_table(scorecard: DataFrame) -> DataFrame:
+def factor_names(factors: DataFrame, bands: DataFrame) -> list[str]:
+    """Names of the factors that the models ask for, from the small model tables."""
+    return sorted(r["csf_type"] for r in model_specs(factors, bands)[0].select("csf_type").distinct().collect())
+
+
+def factor_table(scorecard: DataFrame, names: list[str] | None = None) -> DataFrame:
     """One row per scored account: each factor's gross value as a column named
     after the factor, and its band score as ``<factor>_band``, plus activity.
 
-    The factor names come from the model tables, so the pivot values are the
-    distinct names present in the scorecard.
+    ``names`` lists the factors; without it the scorecard is computed once more
+    to find them.
     """
     meta = ["meta_txn_start_date", "meta_txn_end_date", "meta_txn_days", "meta_cal_days"]
     return (
         scorecard.groupBy(*ACCOUNT, "cs_model_code", *meta)
-        .pivot("csf_type")
+        .pivot("csf_type", names)
         .agg(F.first("g_val").alias("g"), F.first("n_val").alias("band"))
     )
 

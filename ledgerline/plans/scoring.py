@@ -183,7 +183,8 @@ def account_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def factor_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scorecard pivoted to one row per account."""
-    return SC.factor_table(account_scorecard(spark, base_dir))
+    _, factors, bands = _model_tables(spark, base_dir)
+    return SC.factor_table(account_scorecard(spark, base_dir), SC.factor_names(factors, bands))
 
 
 def factor_records(spark: SparkSession, base_dir: str) -> DataFrame:

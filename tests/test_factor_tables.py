@@ -24,6 +24,8 @@ def test_each_factor_becomes_columns_and_records(spark):
         assert found == {name: given.get(name, (None, None)) for name in names}
         assert wide[provider, account]["meta_txn_end_date"] == DAY
     assert len(wide) == 3
+    listed = factor_table(scorecard, sorted(names))
+    assert sorted(map(str, listed.collect())) == sorted(map(str, factor_table(scorecard).select(listed.columns).collect()))
     records = {(r["acc_prvdr_code"], r["acc_number"]): [tuple(f) for f in r["factors"]] for r in factor_records(scorecard).collect()}
     assert records == {
         ("RMTN", "1"): [("30_day_avg_txns", 1, 4.0), ("monthly_comms", 3, 12.5)],
