@@ -1,3 +1,4 @@
+from ledgerline.llm.license_texts import FULL_TEXTS
 from ledgerline.llm.licenses import license_statements
 from tests.llm.conftest import rows
 
@@ -49,9 +50,25 @@ def test_headers_and_full_texts_are_confirmed(documents):
 """
     end = "\nTHIS SOFTWARE IS PROVIDED BY THE AUTHOR AND CONTRIBUTORS"
     third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+    rest = " derived from this software without specific prior written permission."
     isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
     lgpl = "the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License"
     agpl = "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007"
     others = ["CC0 1.0 Universal", "This is free and unencumbered software released into the public domain.", "Eclipse Public License - v 2.0"]
     expected = ["BSD-2-Clause", "BSD-3-Clause", "ISC", "LGPL-2.1", "AGPL-3.0", "CC0-1.0", "Unlicense", "EPL-2.0"]
-    assert confirmed(documents, bsd + end, bsd + third + end, isc, lgpl, agpl, *others) == [[name] for name in expected]
+    assert confirmed(documents, bsd + end, bsd + third + rest + end, isc, lgpl, agpl, *others) == [[name] for name in expected]
+    assert confirmed(documents, bsd + third + end) == [[]]  # the clause breaks off in the middle of the text
+
+
+def test_full_texts_are_confirmed_only_unaltered(documents):
+    mit, bsd = FULL_TEXTS["MIT"][0].replace("{}", "THE AUTHORS OR COPYRIGHT HOLDERS"), FULL_TEXTS["BSD-3-Clause"][0]
+    bsd = bsd.replace("{}", "the University", 1).replace("{}", "THE REGENTS AND CONTRIBUTORS")
+    around = "Copyright 2020 Someone\n{}\nint main() {{ return 0; }} // " + "code " * 50
+    commented = "\n".join(f" * {line}" for line in mit.splitlines())
+    # made-up changes of the terms
+    altered = [mit.replace("and/or sell", "but not sell"), mit.replace("modify, merge, ", ""), bsd.replace("without specific", "even without"), mit.replace("deal in", "deal with")]
+    texts = [around.format(t) for t in (mit, bsd, commented, *altered)]
+    assert confirmed(documents, *texts) == [["MIT"], ["BSD-3-Clause"], ["MIT"], [], [], [], []]
+    words = lambda text, start, stop=None: " ".join(text.split()[start:stop])  # as cut off by a document's start or end
+    assert confirmed(documents, *[words(mit, 0, n) for n in (20, 60, 140)], words(bsd, 50)) == [["MIT"]] * 3 + [["BSD-3-Clause"]]
+    assert {r["license"] for r in rows(license_statements(documents([(1, altered[0])])))} == {"MIT"}
