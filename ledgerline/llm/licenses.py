@@ -50,7 +50,7 @@ WORDINGS = {
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0 1. Definitions"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
-MENTION = r"(?i)\blicen[sc]e|hereby\W+granted\W+free\W+of\W+charge|\bcopyright\W+holder|fee\W+is\W+hereby\W+granted|\bCC0\b|unencumbered\W+software|redistributions\W+in\W+binary\W+form"
+MENTION = r"(?i)\blicen[sc]e|hereby\W+granted\W+free\W+of\W+charge|\bcopyright\W+holder|fee\W+is\W+hereby\W+granted|\bCC0\b|unencumbered\W+software|redistributions\W+in\W+binary\W+form|software\W+is\W+provided"
 _WORD = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
 _COMMENT = re.compile(r"(?im)^[ \t]*(?:dnl|rem)\b")  # words that open a comment line; other comment marks are not words
 FILLED_IN = 15  # words at most that a project puts in one place of a full text
