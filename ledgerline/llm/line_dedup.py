@@ -1,14 +1,17 @@
 """Repeated and nearly repeated lines, as an exact set-similarity join.
 
 A line is the set of its words, ordered from rare to frequent. Two sets that
-reach the wanted Jaccard similarity must share several words within short
-prefixes of that order, so only prefixes are joined. Lengths and the places
-of shared words rule out most pairs; the rest are compared in full. Equal sets
-are first brought together, so copies never meet in pairs.
+reach the wanted Jaccard similarity must share a word within short prefixes of
+that order, so only prefixes are joined. Each set also has a sketch: 128 bits,
+of which every word flips one. Sketches differ in no more bits than the sets
+differ in words, so lengths, the places of shared words and sketches rule out
+nearly all pairs inside the join, before any is written; the rest are compared
+in full. Equal sets are first brought together, so copies never meet in pairs.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,7 @@ from ledgerline.session import new_work_dir
 
 RARITY_BUCKETS = 1 << 17  # hashed word counts: the table of frequencies has this size whatever the corpus's
 CLASS_BITS = 5  # log2 of a frequency; a token's other bits are its word's hash
-
-PREFIX_SHARED = 3  # words that the prefixes of a pair must share; each one more lengthens them by a word
+KEY_SHIFT = 20  # a prefix holds the upper 44 bits of its tokens; tokens that agree there only add pairs to compare
 
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -38,8 +40,10 @@ def _bucket(word: Column) -> Column:
 def word_order(docs: DataFrame) -> Column:
     """How frequent each bucket of words is in all documents, as a constant array of log2 counts."""
     counts = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(_bucket(F.col("word")).alias("bucket")).count()
-    found = {r["bucket"]: min(r["count"].bit_length(), 2**CLASS_BITS - 1) for r in counts.collect()}  # RARITY_BUCKETS rows at most
-    return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(RARITY_BUCKETS))), ",").cast("array<long>")
+    found = counts.toArrow()  # RARITY_BUCKETS rows at most
+    classes = np.zeros(RARITY_BUCKETS, dtype="int64")
+    classes[found["bucket"].to_numpy()] = np.minimum(np.frexp(found["count"].to_numpy())[1], 2**CLASS_BITS - 1)
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<long>")
 
 
 def tokens(line: Column, order: Column) -> Column:
@@ -49,11 +53,26 @@ def tokens(line: Column, order: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
 
+def _sketch(tokens: Column, half: int) -> Column:
+    """64 of a set's 128 bits: each token flips one bit in one of the halves."""
+    in_half = lambda t: F.shiftright(t, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(half))
+    flipped = lambda t: F.call_function("shiftleft", in_half(t), t.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(flipped(t)))
+
+
 def _saved(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _similar(pairs: DataFrame, whole: DataFrame, similarity: float) -> DataFrame:
+    """The ``later`` sets of the pairs that reach the similarity, as ``line_set``."""
+    later, earlier = (whole.select(F.col("line_set").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in ("later", "earlier"))
+    common = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
+    similar = common >= (F.size("later_tokens") + F.size("earlier_tokens") - common) * similarity - 1e-9
+    return pairs.join(earlier, "earlier").join(later, "later").where(similar).select(F.col("later").alias("line_set"))
+
+
 def removed_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Lines whose word set is similar to that of an earlier line: ``doc_id``,
     ``text_hash`` and ``removed`` (line numbers from 0) of the documents that have any.
@@ -71,23 +90,27 @@ def removed_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = _saved(
         docs.select(*of_document, F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
         .select(*_DOCUMENT, "line_no", tokens(F.col("line"), order).alias("tokens")).where(n > 0)
-        .select(*_DOCUMENT, "line_no", F.xxhash64("tokens").alias("line_set"), n.alias("n"), F.slice("tokens", F.lit(1), F.least(n, n - shortest(n) + PREFIX_SHARED).cast("int")).alias("prefix")),
+        .select(
+            *_DOCUMENT, "line_no", F.xxhash64("tokens").alias("line_set"), n.alias("n"), _sketch(F.col("tokens"), 0).alias("low"), _sketch(F.col("tokens"), 1).alias("high"),
+            F.transform(F.slice("tokens", F.lit(1), (n - shortest(n) + 1).cast("int")), lambda t: F.shiftright(t, KEY_SHIFT)).alias("prefix"),
+        ),
         f"{work}/lines",
     )
     place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash", "line_no")
-    sets = lines.groupBy("line_set", "n").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.min("prefix").alias("prefix"))
+    sets = lines.groupBy("line_set", "n").agg(F.min(place).alias("first"), F.count("*").alias("copies"), *[F.min(c).alias(c) for c in ("low", "high", "prefix")])
 
-    prefixes = sets.where(F.col("n") >= 1 / (1 - similarity + 1e-9) - 1).select("line_set", "n", F.posexplode("prefix").alias("at", "token"))
+    prefixes = sets.where(F.col("n") >= 1 / (1 - similarity + 1e-9) - 1).select("line_set", "n", "low", "high", F.posexplode("prefix").alias("at", "token"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
     shared = F.least("a.at", "b.at") + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))  # at most
     needed = (F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9
+    differing = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
     pairs = _saved(
         a.join(
             b,
             (F.col("a.token") == F.col("b.token")) & (F.col("a.line_set") < F.col("b.line_set"))
-            & (F.col("a.n") >= shortest(F.col("b.n"))) & (F.col("b.n") >= shortest(F.col("a.n"))) & (shared >= needed),
-        ).groupBy(F.col("a.line_set").alias("one"), F.col("b.line_set").alias("other"))
-        .agg(F.count("*").alias("words"), F.min(F.least("a.n", "b.n")).alias("n")).where(F.col("words") >= F.least(F.lit(PREFIX_SHARED), shortest(F.col("n")))).select("one", "other"),
+            & (F.col("a.n") >= shortest(F.col("b.n"))) & (F.col("b.n") >= shortest(F.col("a.n"))) & (shared >= needed)
+            & (differing <= F.col("a.n") + F.col("b.n") - 2 * needed),
+        ).select(F.col("a.line_set").alias("one"), F.col("b.line_set").alias("other")).distinct(),
         f"{work}/pairs",
     )
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("line_set")).distinct()
@@ -97,17 +120,21 @@ def removed_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     whole = _saved(
         docs.select(*of_document, "text").join(by_document, same).dropDuplicates(_DOCUMENT)
         .select(_lines(F.col("text")).alias("lines"), F.explode("sets").alias("of"))
-        .select("of.line_set", "of.first", tokens(F.get("lines", F.col("of.first.line_no")), order).alias("tokens")),
+        .select("of.line_set", tokens(F.get("lines", F.col("of.first.line_no")), order).alias("tokens")),
         f"{work}/sets",
     )
-    one, other = (whole.select([F.col(c).alias(f"{side}_{c}") for c in whole.columns]) for side in ("one", "other"))
-    common = F.size(F.array_intersect("one_tokens", "other_tokens"))
-    later = (
-        pairs.join(one, F.col("one") == F.col("one_line_set")).join(other, F.col("other") == F.col("other_line_set"))
-        .where(common >= (F.size("one_tokens") + F.size("other_tokens") - common) * similarity - 1e-9)
-        .select(F.when(F.col("one_first") < F.col("other_first"), F.col("other")).otherwise(F.col("one")).alias("line_set")).distinct()
-        .withColumn("matched", F.lit(True))
+    one, other = (places.select(F.col("line_set").alias(side), F.col("first").alias(f"{side}_first")) for side in ("one", "other"))
+    late = F.col("one_first") > F.col("other_first")
+    ordered = _saved(
+        pairs.join(one, "one").join(other, "other")
+        .select(F.when(late, F.col("one")).otherwise(F.col("other")).alias("later"), F.when(late, F.col("other")).otherwise(F.col("one")).alias("earlier"), F.least("one_first", "other_first").alias("first")),
+        f"{work}/ordered",
     )
+    # In a group of near copies nearly every line matches the group's first one, so the other pairs are compared only where that fails.
+    first_tried = ordered.groupBy("later").agg(F.min_by("earlier", "first").alias("earlier"))
+    matched = _saved(_similar(first_tried, whole, similarity), f"{work}/matched")
+    rest = ordered.select("later", "earlier").join(matched.withColumnRenamed("line_set", "later"), "later", "left_anti")
+    later = matched.unionByName(_similar(rest, whole, similarity).distinct()).withColumn("matched", F.lit(True))
     repeated = sets.select("line_set", "first", "copies").join(later, "line_set", "left").where(F.col("matched") | (F.col("copies") > 1))
     gone = lines.select(*_DOCUMENT, "line_no", "line_set").join(repeated, "line_set").where(F.col("matched").isNotNull() | (place != F.col("first")))
     return gone.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))

@@ -1,11 +1,13 @@
 """Removed lines against a comparison of all pairs (invented texts)."""
 
+import glob
 import random
 import re
 
 import pytest
 
 from ledgerline.llm.line_dedup import drop_repeated_lines, line_report
+from ledgerline.session import checkpoint_root
 from tests.llm.conftest import rows
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -49,3 +51,15 @@ def test_documents_lose_their_repeated_lines(documents):
     got = sorted(((r["doc_id"], r["text"], r["count"]) for r in rows(kept)), key=str)
     assert got == sorted([(2, "new words", "x"), (4, None, "x"), (5, "--\n--", "x"), (None, "last", "x"), *[(1, "first\nOne, two three", "x")] * 2], key=str)
     assert drop_repeated_lines(documents([])).count() == 0
+
+
+def test_lines_that_only_share_rare_words_are_not_written_as_pairs(documents, spark):
+    """Made-up lines: twenty share their ten rarest words, but too few of the others."""
+    pick, often = random.Random(5), [f"often{i}" for i in range(90)]
+    names = [f"name{i}" for i in range(10)]
+    texts = [(k, " ".join(names + pick.sample(often, 14))) for k in range(20)] + [(99, " ".join(often * 100))]
+    folders = lambda: set(glob.glob(f"{checkpoint_root(spark)}/line-dedup-*".removeprefix("file:")))
+    before = folders()
+    assert all(r["removed"] == [] for r in rows(line_report(documents(texts))))
+    (work,) = folders() - before
+    assert spark.read.parquet(f"{work}/pairs").count() <= 5
