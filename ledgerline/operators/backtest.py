@@ -8,13 +8,14 @@ however many dates are scored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import bands as B
 from ledgerline.operators import factors as FX
 from ledgerline.operators.scorecard import account_specs, banded_values
 from ledgerline.operators.window import at_midnight, distinct_refs
+from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import ACCOUNT
 
 
@@ -28,11 +29,16 @@ def days_at_month_starts(daily: DataFrame, days: int = 90) -> DataFrame:
     """
     month = F.trunc("day", "month")
     last = daily.groupBy(*ACCOUNT, month.alias("month")).agg(F.max("day").alias("last_day"))
-    ahead = F.sequence(F.lit(0), F.lit(-(-days // 28)))  # months after its own that a day may serve
-    served = daily.withColumn("month", F.explode(F.transform(ahead, lambda k: F.add_months(month, k))))
-    opens = F.date_sub("last_day", days - 1)
-    inside = (F.col("day") <= F.col("last_day")) & ((F.col("day") > opens) | ((F.col("day") == opens) & ~F.col("at_midnight")))
-    return served.join(last, [*ACCOUNT, "month"]).where(inside).withColumn("scored_at", F.add_months("month", 1)).drop("month", "last_day")
+    months = last.groupBy(*ACCOUNT).agg(F.collect_list(F.struct("month", "last_day")).alias("months"))
+    day, at_midnight = F.col("day"), F.col("at_midnight")
+
+    def inside(m: Column) -> Column:
+        opens = F.date_sub(m["last_day"], days - 1)
+        return (day <= m["last_day"]) & ((day > opens) | ((day == opens) & ~at_midnight))
+
+    # A day meets its account's months as one array and is repeated only after the join, so each day is moved once.
+    served = daily.join(months, ACCOUNT).withColumn("month", F.explode(F.filter("months", inside)))
+    return served.withColumn("scored_at", F.add_months("month.month", 1)).drop("month", "months")
 
 
 def past_scores(daily: DataFrame, assignments: DataFrame, factors: DataFrame, bands: DataFrame, days: int = 90) -> DataFrame:
@@ -52,7 +58,9 @@ def backtest_score_bands(ledger: DataFrame, assignments: DataFrame, factors: Dat
     a month start on never change a score of that date.
     """
     rows = distinct_refs(ledger.select("ref_id", "txn_date", "dr_amt", "cr_amt", "comms", "is_float", "balance", *ACCOUNT))
-    daily = FX.daily_rollup(rows.withColumn("at_midnight", at_midnight()), [*ACCOUNT, "at_midnight"])
+    rollup = f"{new_work_dir(ledger.sparkSession, 'backtest')}/daily"  # scores, windows and outcomes all read it
+    FX.daily_rollup(rows.withColumn("at_midnight", at_midnight()), [*ACCOUNT, "at_midnight"]).write.parquet(rollup)
+    daily = ledger.sparkSession.read.parquet(rollup)
     latest = ledger.agg(F.to_date(F.max("txn_date"))).first()[0]
     scores = past_scores(daily, assignments, factors, bands, days).where(F.col("scored_at") <= F.lit(latest))
     outcome = daily.groupBy(*ACCOUNT, F.trunc("day", "month").alias("scored_at")).agg(F.sum("comms_sum").alias("next"))

@@ -46,6 +46,12 @@ def test_backtest_equals_scorecards_of_the_ledger_cut_off_at_each_month(spark, s
     assert {(r["cs_model_code"], r["csf_type"], r["n_val"]): (r["scored"], r["active"], r["next_comms"]) for r in got} == wanted
 
 
+def test_backtest_rolls_the_ledger_up_once(spark, sf0001):
+    tables = [read_table(spark, sf0001, name) for name in ("score_assignments", "score_factors", "score_bands")]
+    read = backtest_score_bands(ledger(spark, sf0001), *tables).inputFiles()
+    assert read and not [f for f in read if "ledger_history" in f]
+
+
 def test_forecasts_beat_last_month_and_ignore_later_rows(spark, sf001):
     rows = ledger(spark, sf001)
     found = {(r["acc_prvdr_code"], r["acc_number"], r["month"]): r for r in forecast_float_demand(rows).collect()}
