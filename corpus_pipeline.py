@@ -14,7 +14,7 @@ from ledgerline.llm.decontamination import drop_contaminated
 from ledgerline.llm.line_dedup import drop_repeated_lines
 from ledgerline.llm.near_dedup import drop_near_duplicates
 from ledgerline.llm.packing import pack_documents
-from ledgerline.session import new_work_dir
+from ledgerline.session import new_work_dir, save_stage
 from ledgerline.sources.tables import read_table
 
 
@@ -57,6 +57,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's ``documents``; returns the last one's rows."""
     work, docs = new_work_dir(spark, "corpus"), read_table(spark, folder, "documents")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{work}/{i}")
-        docs = spark.read.parquet(f"{work}/{i}")
+        docs = save_stage(stage(spark, docs, folder), f"{work}/{i}")
     return docs

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_root
+from ledgerline.session import new_work_dir, save_stage
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -15,14 +15,15 @@ def components(edges: DataFrame) -> DataFrame:
     root's own root, so paths shorten fast; rounds end when nothing changes.
     All joins are on tables of nodes and edges; nothing gathers on the driver.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
-    roots = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select("node", F.least("node", "low").alias("root")).checkpoint()
+    work, step = new_work_dir(edges.sparkSession, "components"), 0
+    both = save_stage(edges.select("a", "b").union(edges.select("b", "a")).distinct(), f"{work}/edges")
+    roots = save_stage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select("node", F.least("node", "low").alias("root")), f"{work}/roots")
     while True:
         near = both.join(roots.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
         lower = roots.join(near, "node").select("node", F.col("root").alias("was"), F.least("root", "near").alias("root"))
         above = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        after = lower.join(above, "root", "left").select("node", "was", F.least("root", "next").alias("root")).checkpoint()
+        after = save_stage(lower.join(above, "root", "left").select("node", "was", F.least("root", "next").alias("root")), f"{work}/roots-{step}")
+        step += 1
         roots = after.select("node", "root")
         if after.where("root != was").isEmpty():
             return roots

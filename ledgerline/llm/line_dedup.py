@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import NOT_A_WORD, words
-from ledgerline.session import new_work_dir
+from ledgerline.session import new_work_dir, save_stage
 
 RARITY_BUCKETS = 1 << 17  # hashed word counts: the table of frequencies has this size whatever the corpus's
 CLASS_BITS = 5  # log2 of a frequency; a token's other bits are its word's hash
@@ -60,11 +60,6 @@ def _sketch(tokens: Column, half: int) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(flipped(t)))
 
 
-def _saved(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _similar(pairs: DataFrame, whole: DataFrame, similarity: float) -> DataFrame:
     """The ``later`` sets of the pairs that reach the similarity, as ``line_set``."""
     later, earlier = (whole.select(F.col("line_set").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in ("later", "earlier"))
@@ -87,7 +82,7 @@ def removed_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     of_document = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
     n = F.size("tokens")
     shortest = lambda size: F.ceil(size * similarity - 1e-9)  # words that any partner shares at least
-    lines = _saved(
+    lines = save_stage(
         docs.select(*of_document, F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
         .select(*_DOCUMENT, "line_no", tokens(F.col("line"), order).alias("tokens")).where(n > 0)
         .select(
@@ -104,7 +99,7 @@ def removed_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     shared = F.least("a.at", "b.at") + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))  # at most
     needed = (F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9
     differing = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
-    pairs = _saved(
+    pairs = save_stage(
         a.join(
             b,
             (F.col("a.token") == F.col("b.token")) & (F.col("a.line_set") < F.col("b.line_set"))
@@ -117,7 +112,7 @@ def removed_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     places = sets.join(wanted, "line_set", "left_semi").select("line_set", "first")
     by_document = places.groupBy(F.col("first.doc_id").alias("of"), F.col("first.text_hash").alias("of_hash")).agg(F.collect_list(F.struct("line_set", "first")).alias("sets"))
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
-    whole = _saved(
+    whole = save_stage(
         docs.select(*of_document, "text").join(by_document, same).dropDuplicates(_DOCUMENT)
         .select(_lines(F.col("text")).alias("lines"), F.explode("sets").alias("of"))
         .select("of.line_set", tokens(F.get("lines", F.col("of.first.line_no")), order).alias("tokens")),
@@ -125,14 +120,14 @@ def removed_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     )
     one, other = (places.select(F.col("line_set").alias(side), F.col("first").alias(f"{side}_first")) for side in ("one", "other"))
     late = F.col("one_first") > F.col("other_first")
-    ordered = _saved(
+    ordered = save_stage(
         pairs.join(one, "one").join(other, "other")
         .select(F.when(late, F.col("one")).otherwise(F.col("other")).alias("later"), F.when(late, F.col("other")).otherwise(F.col("one")).alias("earlier"), F.least("one_first", "other_first").alias("first")),
         f"{work}/ordered",
     )
     # In a group of near copies nearly every line matches the group's first one, so the other pairs are compared only where that fails.
     first_tried = ordered.groupBy("later").agg(F.min_by("earlier", "first").alias("earlier"))
-    matched = _saved(_similar(first_tried, whole, similarity), f"{work}/matched")
+    matched = save_stage(_similar(first_tried, whole, similarity), f"{work}/matched")
     rest = ordered.select("later", "earlier").join(matched.withColumnRenamed("line_set", "later"), "later", "left_anti")
     later = matched.unionByName(_similar(rest, whole, similarity).distinct()).withColumn("matched", F.lit(True))
     repeated = sets.select("line_set", "first", "copies").join(later, "line_set", "left").where(F.col("matched") | (F.col("copies") > 1))
