@@ -11,7 +11,7 @@ from ledgerline.functions import text as T
 from ledgerline.functions.dates import WALLET_DATE_PATTERNS, is_blank, parse_timestamp
 from ledgerline.sources.tables import LEDGER_KEY
 from ledgerline.operators.joins import rows_not_in
-from ledgerline.session import checkpoint_root
+from ledgerline.session import new_work_dir, save_stage
 from ledgerline.operators.statements import elect_date_format, keep_last, month_of
 
 TXN_FILE = "txn_stmt"
@@ -20,6 +20,8 @@ BATCH_TRANSFER = "Batch transfer"
 MIN_SHARED_MONTHS = 3
 DOMINANT_SHARE = 0.9
 PROVIDER = "RMTN"
+# Raw columns that no step reads once the rows are cleaned and dated.
+REPLACED = ["txn_date", "txn_type", "amount", "balance", "fee", "from_party", "from_name", "to_party", "to_name"]
 
 
 def cleaned(rows: DataFrame) -> DataFrame:
@@ -196,13 +198,15 @@ def valid_rows(rows: DataFrame, requests: DataFrame, materialize: bool = True) -
     runs = requests_for(requests, PROVIDER)
     raw = rows.join(runs, "run_id")
     files = file_decisions(raw)
-    base = with_elected_dates(cleaned(raw.where(~is_blank("txn_date"))), files)
+    work = new_work_dir(rows.sparkSession, "wallet") if materialize else None
+    if materialize:
+        # The planner sees that this table is small, so the rows need no shuffle to meet it.
+        files = save_stage(files, f"{work}/files")
+    base = with_elected_dates(cleaned(raw.where(~is_blank("txn_date"))), files).drop(*REPLACED)
     if materialize:
         # Cut the lineage once: every later step reads these cleaned, dated
-        # rows instead of re-deriving them (reliable checkpoint in the shared
-        # checkpoint folder, so a lost executor does not lose them).
-        checkpoint_root(base.sparkSession)
-        base = base.checkpoint(eager=True)
+        # rows, and only the columns it needs, instead of re-deriving them.
+        base = save_stage(base, f"{work}/rows")
 
     is_txn = F.col("file_of") == TXN_FILE
     is_comms = F.col("file_of") == COMMS_FILE
@@ -232,9 +236,10 @@ def valid_rows(rows: DataFrame, requests: DataFrame, materialize: bool = True) -
     verdict = verdict.select("run_id", "reports", reason.alias("reason"))
     rejects = verdict.where(F.col("reason").isNotNull()).select("run_id", "reason")
 
-    good = aligned.join(verdict.where(F.col("reason").isNull()).select("run_id", "reports"), "run_id")
+    passed = verdict.where(F.col("reason").isNull()).select("run_id", "reports")
+    good = aligned.join(passed, "run_id")
     good = good.where(~F.col("reports") | F.coalesce(F.col("status").contains("Successful"), F.lit(False)))
-    return dedup_keep_last(good.drop("reports")), rejects
+    return dedup_keep_last(good.drop("reports", "status", "own_account", "bad", "month", "pattern_no")), rejects
 
 
 def wallet_ledger(rows: DataFrame, requests: DataFrame, history: DataFrame | None = None, materialize: bool = True):

@@ -33,7 +33,7 @@ from ledgerline.operators import uploads as UP
 from ledgerline.operators import wallet as WL
 from ledgerline.operators import workbook as WB
 from ledgerline.operators.joins import rows_not_in
-from ledgerline.session import new_work_dir
+from ledgerline.session import new_work_dir, save_stage
 from ledgerline.sources import store
 from ledgerline.sources.tables import ACCOUNT, LEDGER_COLUMNS, LEDGER_KEY, read_table
 
@@ -71,8 +71,7 @@ def _rejects_shape(df: DataFrame, stage: str) -> DataFrame:
 
 
 def _saved(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return save_stage(df, path, "overwrite")
 
 
 def export_stage(spark: SparkSession, base_dir: str, requests: DataFrame, ok_runs: DataFrame,
@@ -103,8 +102,8 @@ def export_stage(spark: SparkSession, base_dir: str, requests: DataFrame, ok_run
     ]
     for source, provider, build in exports:
         rows, rejects = build()
-        _staged_shape(rows, provider).write.mode("overwrite").parquet(f"{work}/export/source={source}")
-        _rejects_shape(rejects, "export").write.mode("overwrite").parquet(f"{work}/export_rejects/source={source}")
+        _saved(_staged_shape(rows, provider), f"{work}/export/source={source}")
+        _saved(_rejects_shape(rejects, "export"), f"{work}/export_rejects/source={source}")
     exported = spark.read.parquet(f"{work}/export").drop("source")
     rejects = spark.read.parquet(f"{work}/export_rejects").drop("source")
     return exported, rejects
@@ -120,10 +119,10 @@ def process_batch(spark: SparkSession, base_dir: str, work_dir: str | None = Non
     routed = UP.route(requests)
     route_rejects = routed.where((F.col("role") == UP.TXN_FILE) & ~F.col("ok")).select(
         "run_id", F.lit("export").alias("stage"), F.concat(F.lit("statement file "), F.col("reason")).alias("reason"))
-    ok_runs = _saved(requests.join(route_rejects, "run_id", "left_anti").select("run_id"), f"{work}/routed")
+    ok_requests = _saved(requests.join(route_rejects, "run_id", "left_anti").drop("files"), f"{work}/routed")
+    ok_runs = ok_requests.select("run_id")
 
     # Export, then require rows: a run that exported nothing fails here.
-    ok_requests = requests.join(ok_runs, "run_id", "left_semi")
     # Rejected rows alone don't fail a run; they stay listed in the folder's export_rejects.
     exported, provider_rejects = export_stage(spark, base_dir, ok_requests, ok_runs, work)
     provider_rejects = provider_rejects.join(exported.select("run_id"), "run_id", "left_anti")
@@ -136,16 +135,18 @@ def process_batch(spark: SparkSession, base_dir: str, work_dir: str | None = Non
 
     # Transform: staged rows still pending, row checks, then only rows not
     # stored yet. The stored ledger is first cut to the batch's accounts.
-    pending = ST.scan_pending(staged, staged.select("run_id").distinct())
+    # Lists of runs, accounts and failed rows are stored on their own: the
+    # planner sees how small they are, and staged rows need no shuffle to meet them.
+    pending = ST.scan_pending(staged, ok_runs)
     checked = LC.quarantine(pending)
-    bad_rows = checked.where(~F.col("ok"))
-    processed = pending.select("run_id").distinct()
+    bad_rows = _saved(checked.where(~F.col("ok")), f"{work}/failed_rows")
+    processed = _saved(pending.select("run_id").distinct(), f"{work}/processed_runs")
     failed_rows = bad_rows.select("run_id").distinct()
     candidates = pending.join(failed_rows, "run_id", "left_anti")
-    touched = candidates.select(*ACCOUNT).distinct()
+    touched = _saved(candidates.select(*ACCOUNT).distinct(), f"{work}/touched_accounts")
     history = read_table(spark, base_dir, "ledger_history").join(touched, ACCOUNT, "left_semi")
     new_ledger = _saved(rows_not_in(history, candidates.select(*LEDGER_COLUMNS), LEDGER_KEY), f"{work}/ledger")
-    nothing_new = candidates.select("run_id").distinct().join(new_ledger.select("run_id"), "run_id", "left_anti")
+    nothing_new = candidates.select("run_id").distinct().join(new_ledger.select("run_id").distinct(), "run_id", "left_anti")
     transform_rejects = _saved(
         bad_rows.select("run_id", F.lit("transform").alias("stage"), "reason").unionByName(
             nothing_new.select("run_id", F.lit("transform").alias("stage"), F.lit("no new transactions").alias("reason"))),
@@ -153,9 +154,9 @@ def process_batch(spark: SparkSession, base_dir: str, work_dir: str | None = Non
     staging = _saved(ST.mark_transform_status(staged, processed, bad_rows.select("ref_id")), f"{work}/staging")
 
     # Score: the accounts of runs that passed, over stored plus new rows.
-    passed_runs = processed.join(transform_rejects.select("run_id"), "run_id", "left_anti")
+    passed_runs = _saved(processed.join(transform_rejects.select("run_id"), "run_id", "left_anti"), f"{work}/passed_runs")
     passed = new_ledger.join(passed_runs, "run_id", "left_semi")
-    scored = passed.select(*ACCOUNT).distinct()
+    scored = _saved(passed.select(*ACCOUNT).distinct(), f"{work}/scored_accounts")
     combined = history.join(scored, ACCOUNT, "left_semi").unionByName(passed.select(*history.columns))
     scorecard, score_rejects = SCO.account_scorecard(
         combined,

@@ -37,3 +37,11 @@ def test_files_of_a_run_may_land_apart(spark, data_root):
     assert rejects.where(F.col("reason").isNotNull()).count() > 0
     written = spark.read.parquet(f"{work}/out/ledger").select(*LEDGER_OUT)
     assert written.count() == written.distinct().count()  # what holds already is not written again
+
+
+def test_raw_text_stays_out_of_shuffles(spark, sf0001, capsys):
+    kept, _ = wallet_ledger(read_table(spark, sf0001, "wallet_rows"), read_table(spark, sf0001, "upload_requests"))
+    capsys.readouterr()
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "balance_c" in plan and "from_party" not in plan
