@@ -7,8 +7,8 @@ long-form cells ``stmt_id, page_no, row_no, col_no, header, text`` that the
 cell-based statement jobs read.
 
 Every window here is partitioned by statement page (or by statement over
-one page's header words), so no task holds more than a page; column edges
-are a short array per statement joined back to the words.
+one page's header words), so no task holds more than a page in memory; column
+edges are a short array per statement that its words are joined to.
 """
 
 from __future__ import annotations
@@ -58,15 +58,15 @@ def header_column_bounds(words: DataFrame) -> DataFrame:
     first word containing ``balance``; ``currency`` is skipped. Edges are
     each header word's ``x0``, plus the closing word's ``x1`` + 10.
     """
-    first = words.groupBy("stmt_id").agg(F.min("page_no").alias("page_no"))
-    page = words.join(first, PAGE)
     low = F.lower(F.trim("text"))
-    start = page.groupBy("stmt_id").agg(F.min(F.when(low.isin(*HEADER_OPENERS), F.col("word_no"))).alias("_start"))
-    page = page.join(start.where(F.col("_start").isNotNull()), "stmt_id")
-    end = page.groupBy("stmt_id").agg(
-        F.min(F.when((F.col("word_no") >= F.col("_start")) & low.contains(HEADER_CLOSER), F.col("word_no"))).alias("_end"))
-    run = page.join(end, "stmt_id").where(
-        (F.col("word_no") >= F.col("_start")) & (F.col("_end").isNull() | (F.col("word_no") <= F.col("_end"))))
+    # One short row a page, then one a statement: all that words have to meet.
+    pages = words.where(F.col("page_no").isNotNull()).groupBy(*PAGE).agg(
+        F.min(F.when(low.isin(*HEADER_OPENERS), F.col("word_no"))).alias("_start"))
+    first = pages.groupBy("stmt_id").agg(F.min(F.struct("page_no", "_start")).alias("_first")).select("stmt_id", "_first.*")
+    page = words.select(*PAGE, "word_no", "text", "x0", "x1").join(first.where(F.col("_start").isNotNull()), PAGE).where(
+        F.col("word_no") >= F.col("_start"))
+    closer = F.min(F.when(low.contains(HEADER_CLOSER), F.col("word_no"))).over(Window.partitionBy("stmt_id"))
+    run = page.withColumn("_end", closer).where(F.col("_end").isNull() | (F.col("word_no") <= F.col("_end")))
     named = run.where(low != HEADER_SKIPPED)
     entry = F.struct("word_no", F.trim("text").alias("name"), "x0")
     closing = F.when(F.col("word_no") == F.col("_end"), F.col("x1") + F.lit(LAST_EDGE_MARGIN))
@@ -110,24 +110,19 @@ def words_to_table(words: DataFrame, bounds: DataFrame) -> DataFrame:
     horizontal centre between the statement's edges. Rows are numbered in
     page order, then by top.
     """
-    starts = words.where(is_row_date(F.col("text")))
-    per_page = starts.groupBy(*PAGE).agg(
-        F.max_by("bottom", "word_no").alias("_last_line"), F.min("top").alias("_first_top"))
-    marks = starts.select(*PAGE, "top").distinct().withColumn("_mark", F.col("top"))
-    framed = words.join(per_page, PAGE).where(
-        (F.col("top") >= F.col("_first_top")) & (F.col("bottom") <= F.col("_last_line")))
-    stream = framed.select(*PAGE, "top", "x0", "x1", "text", F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("_mark")) \
-        .unionByName(marks.select(*PAGE, "top", F.lit(None).cast("double").alias("x0"), F.lit(None).cast("double").alias("x1"),
-                                  F.lit(None).cast("string").alias("text"), F.lit(0).alias("_kind"), F.col("_mark").cast("double")))
-    in_page = Window.partitionBy(*PAGE).orderBy("top", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    placed = stream.withColumn("_row_top", F.last("_mark", ignorenulls=True).over(in_page)).where(F.col("_kind") == 1)
-    with_bounds = placed.join(bounds, "stmt_id")
-    located = with_bounds.withColumn("col_no", column_of((F.col("x0") + F.col("x1")) / 2, F.col("edges"))) \
-        .where(F.col("col_no").isNotNull())
-    row_keys = located.select(*PAGE, "_row_top").distinct()
-    rank = F.dense_rank().over(Window.partitionBy(*PAGE).orderBy("_row_top")) - 1
-    numbered = row_keys.withColumn("row_no", (F.col("page_no") * F.lit(ROW_SPAN) + rank).cast("bigint"))
-    return _cells(located.join(numbered, [*PAGE, "_row_top"]), F.col("headers"))
+    # All words meet their statement's edges once; dealt out by statement, they
+    # need no further shuffle for the steps on pages, rows and cells.
+    page = Window.partitionBy(*PAGE)
+    boxes = words.select(*PAGE, "word_no", "text", "x0", "x1", "top", "bottom").join(bounds, "stmt_id").where(F.col("page_no").isNotNull())
+    dated = boxes.withColumn("_dated", is_row_date(F.col("text")))
+    row_top = F.max(F.when(F.col("_dated"), F.col("top"))).over(page.orderBy("top").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    last_line = F.max_by(F.when(F.col("_dated"), F.col("bottom")), F.when(F.col("_dated"), F.col("word_no"))).over(page)
+    located = dated.withColumn("_row_top", row_top).withColumn("_last_line", last_line).where(
+        F.col("_row_top").isNotNull() & (F.col("bottom") <= F.col("_last_line"))
+    ).withColumn("col_no", column_of((F.col("x0") + F.col("x1")) / 2, F.col("edges"))).where(F.col("col_no").isNotNull())
+    rank = F.dense_rank().over(page.orderBy("_row_top")) - 1
+    numbered = located.withColumn("row_no", (F.col("page_no") * F.lit(ROW_SPAN) + rank).cast("bigint"))
+    return _cells(numbered, F.col("headers"))
 
 
 def fixed_grid_to_table(words: DataFrame) -> DataFrame:

@@ -135,6 +135,13 @@ def test_header_bounds_and_rows_by_hand(spark):
     }
 
 
+def test_words_are_shuffled_once_for_their_table(spark, capsys):
+    words = spark.createDataFrame([("s", 1, 0, "Date", 60.0, 84.0, 40.0, 50.0)], WORD)
+    bounds = spark.createDataFrame([("s", ["Date"], [60.0, 90.0])], "stmt_id string, headers array<string>, edges array<double>")
+    LY.words_to_table(words, bounds.hint("merge")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # words and edges, by statement
+
+
 def test_fixed_grid_rules_by_hand(spark):
     # Made-up grid page: a cropped title, a balance marker line, a dated row
     # with a wrapped reference, a line with only the description column
