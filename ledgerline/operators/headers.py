@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import WALLET_DATE_PATTERNS, parse_timestamp
 from ledgerline.operators.bank import name_similarity, token_sorted
-from ledgerline.session import checkpoint_root
+from ledgerline.session import checkpoint_root, new_work_dir, save_stage
 
 FILE = ["run_id", "stmt_id", "file_of"]
 
@@ -84,17 +84,20 @@ def predicted_names(values: Column) -> Column:
 def discover_headers(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(rows, rejects)``: wallet rows with named fields (one row per data
     line, ``row_no`` kept), and files missing a required field."""
-    cells = cells.withColumn("text", F.trim("text"))
-    filled = cells.where(F.col("text") != "").groupBy(*FILE, "row_no").agg(F.count(F.lit(1)).alias("_n"))
-    kept_rows = filled.where(F.col("_n") >= MIN_VALUES).select(*FILE, "row_no")
-    first = kept_rows.groupBy(*FILE).agg(F.min("row_no").alias("_first"))
-    body = cells.join(kept_rows, [*FILE, "row_no"], "left_semi").join(first, FILE)
-    widths = body.groupBy(*FILE).agg(F.max("col_no").alias("_width"))
-    first_row = body.where(F.col("row_no") == F.col("_first")).groupBy(*FILE).agg(
-        F.map_from_entries(F.collect_list(F.struct("col_no", "text"))).alias("_m")).join(widths, FILE)
+    # Cells are put together to lines once. Stored, these serve both passes:
+    # naming the columns, and reading the fields.
+    line = [*FILE, "row_no"]
+    text = F.trim("text")
+    lines = cells.dropna(subset=line).groupBy(*line).agg(
+        F.collect_list(F.struct("col_no", text.alias("text"))).alias("_cells"), F.count_if(text != "").alias("_n"))
+    lines = save_stage(lines.where(F.col("_n") >= MIN_VALUES).drop("_n"), new_work_dir(cells.sparkSession, "statement-lines"))
+    firsts = lines.groupBy(*FILE).agg(
+        F.min("row_no").alias("_first"), F.min_by("_cells", "row_no").alias("_top"),
+        F.max(F.array_max(F.transform("_cells", lambda c: c["col_no"]))).alias("_width"))
+    firsts = firsts.withColumn("_m", F.map_from_entries("_top"))
     values = F.transform(F.sequence(F.lit(0), F.col("_width")), lambda c: F.coalesce(F.element_at("_m", c), F.lit("")))
-    firsts = first_row.select(*FILE, values.alias("_vals"), F.array_contains(F.map_values("_m"), "Date").alias("has_header"))
-    names = firsts.select(*FILE, "has_header",
+    firsts = firsts.select(*FILE, "_first", values.alias("_vals"), F.array_contains(F.map_values("_m"), "Date").alias("has_header"))
+    names = firsts.select(*FILE, "_first", "has_header",
                           F.when(F.col("has_header"), F.col("_vals")).otherwise(predicted_names(F.col("_vals"))).alias("_names"))
     # One row per file, read by every later step: materialize it once
     # (reliable checkpoint in the shared folder) so later plans read it
@@ -104,7 +107,7 @@ def discover_headers(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     usual = F.col("_names")
     for other, name in OTHER_NAMES.items():
         usual = F.when(F.array_contains("_names", name), usual).otherwise(F.transform(usual, lambda n: F.when(n == other, F.lit(name)).otherwise(n)))
-    named = names.select(*FILE, "has_header", F.posexplode(usual).alias("col_no", "header"))
+    named = names.select(*FILE, F.posexplode(usual).alias("col_no", "header"))
     exact = F.element_at(F.create_map(*[F.lit(x) for kv in HEADER_FIELDS.items() for x in kv]), F.col("header"))
     named = named.withColumn("field", exact)
 
@@ -120,18 +123,22 @@ def discover_headers(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
         *FILE, "target_field").agg(F.max_by("col_no", F.struct(F.col("score"), -F.col("col_no"))).alias("col_no"))
     fuzzy = best.select(*FILE, "col_no", F.col("target_field").alias("fuzzy_field"))
     fields = named.join(fuzzy, [*FILE, "col_no"], "left").select(
-        *FILE, "has_header", "col_no", F.coalesce("field", "fuzzy_field").alias("field"))
-
-    found = fields.where(F.col("field").isNotNull()).groupBy(*FILE).agg(F.collect_set("field").alias("_fields"))
-    missing = F.array_except(F.array(*[F.lit(f) for f in REQUIRED_FIELDS]), F.coalesce("_fields", F.array()))
-    verdict = names.select(*FILE).join(found, FILE, "left").select(*FILE, F.array_sort(missing).alias("missing"))
+        *FILE, "col_no", F.coalesce("field", "fuzzy_field").alias("field"))
+
+    # One row per file: the columns that hold each field.
+    found = fields.where(F.col("field").isNotNull()).groupBy(*FILE).agg(
+        F.collect_set("col_no").alias("_known"),
+        *[F.collect_set(F.when(F.col("field") == f, F.col("col_no"))).alias(f) for f in WALLET_FIELDS])
+    missing = F.filter(F.array(*[F.when(F.coalesce(F.size(f), F.lit(0)) <= 0, F.lit(f)) for f in REQUIRED_FIELDS]), lambda f: f.isNotNull())
+    verdict = names.drop("_names").join(found, FILE, "left").withColumn("missing", F.array_sort(missing))
     rejects = verdict.where(F.size("missing") > 0).select(
         *FILE, F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")).alias("reason"))
-    good = verdict.where(F.size("missing") == 0).select(*FILE)
-
-    data = body.join(good, FILE, "left_semi").join(names.select(*FILE, "has_header"), FILE).where(
-        ~F.col("has_header") | (F.col("row_no") > F.col("_first")))
-    located = data.join(fields.where(F.col("field").isNotNull()).select(*FILE, "col_no", "field"), [*FILE, "col_no"])
-    rows = located.groupBy(*FILE, "row_no").agg(
-        *[F.max(F.when(F.col("field") == f, F.col("text"))).alias(f) for f in WALLET_FIELDS])
-    return rows, rejects
+    good = verdict.where(F.size("missing") == 0).drop("missing")
+
+    data = lines.join(good, FILE).where(~F.col("has_header") | (F.col("row_no") > F.col("_first")))
+    data = data.where(F.exists("_cells", lambda c: F.array_contains("_known", c["col_no"])))
+
+    def texts(columns: str) -> Column:
+        return F.transform(F.filter("_cells", lambda c: F.array_contains(columns, c["col_no"])), lambda c: c["text"])
+
+    return data.select(*line, *[F.array_max(texts(f)).alias(f) for f in WALLET_FIELDS]), rejects

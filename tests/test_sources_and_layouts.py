@@ -221,3 +221,16 @@ def test_currency_balance_stands_in_for_balance(spark):
     rows, rejects = HD.discover_headers(spark.createDataFrame(cells, "run_id string, stmt_id string, file_of string, row_no long, col_no int, text string"))
     assert {(r["stmt_id"], r["balance"]) for r in rows.collect()} == {("a", "900"), ("b", "7")}
     assert rejects.count() == 0
+
+
+def test_cells_are_put_together_to_lines_once(spark, capsys):
+    # A made-up file of one header and one line.
+    headers = ["Date", "Type", "From", "To", "Amount", "Balance"]
+    values = ["2024-01-01 10:00:00", "Deposit", "1", "2", "5", "900"]
+    cells = [("r", "a", "txn_stmt", row, i, text) for row, line in ((0, headers), (1, values)) for i, text in enumerate(line)]
+    rows, _ = HD.discover_headers(spark.createDataFrame(cells, "run_id string, stmt_id string, file_of string, row_no long, col_no int, text string"))
+    assert [(r["row_no"], r["txn_date"], r["balance"], r["fee"]) for r in rows.collect()] == [(1, values[0], "900", None)]
+    capsys.readouterr()
+    rows.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("row_no" in line for line in shuffles)
