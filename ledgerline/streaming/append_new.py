@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerline.operators.joins import null_safe_condition, rows_not_in
+from ledgerline.operators.joins import bounded_broadcast, null_safe_condition
 from ledgerline.operators.statements import keep_last
 from ledgerline.sources.tables import LEDGER_COLUMNS, LEDGER_KEY
 from ledgerline.streaming.common import epoch_path, read_epochs
@@ -50,14 +50,21 @@ def start_append_new(
     keys = keys or LEDGER_KEY
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        month = F.coalesce(F.date_format("txn_date", "yyyy-MM"), F.lit(NO_DATE))
-        arrived = keep_last(batch, keys, ["ref_id"]).withColumn("month", month).persist()
-        months = [r["month"] for r in arrived.select("month").distinct().collect()]  # one row a month
-        stored = _stored(batch.sparkSession, f"{target_dir}/rows", arrived, epoch_id).where(F.col("month").isin(months)).select(*keys, "ref_id")
-        _write(rows_not_in(stored, arrived, keys), f"{target_dir}/rows", epoch_id)
-        newer = null_safe_condition(arrived, stored, keys) & (arrived["ref_id"] > stored["ref_id"])
-        _write(arrived.join(stored, newer, "left_semi"), f"{target_dir}/newer", epoch_id)
-        arrived.unpersist()
+        batch = batch.withColumn("month", F.coalesce(F.date_format("txn_date", "yyyy-MM"), F.lit(NO_DATE)))
+        months = [r["month"] for r in batch.select("month").distinct().collect()]  # one row a month
+        stored = _stored(batch.sparkSession, f"{target_dir}/rows", batch, epoch_id).where(F.col("month").isin(months))
+        # Arrived rows and stored keys meet in one grouping, which takes null as equal to null.
+        others = [c for c in batch.columns if c not in keys]
+        both = batch.select(*keys, F.struct(*others).alias("_row"), F.lit(False).alias("_stored")).unionByName(
+            stored.select(*keys, F.struct("ref_id").alias("_row"), F.lit(True).alias("_stored")), allowMissingColumns=True)
+        version = F.struct("_row.ref_id")
+        met = both.groupBy(*keys).agg(
+            F.max_by("_row", F.when(~F.col("_stored"), version)).alias("_row"), F.max(F.when(F.col("_stored"), version)).alias("_known"))
+        unseen = F.col("_known").isNull()
+        kept = met.where(F.col("_row").isNotNull() & (unseen | (F.col("_row.ref_id") > F.col("_known.ref_id")))).persist()
+        _write(kept.where(unseen).select(*keys, "_row.*").select(*batch.columns), f"{target_dir}/rows", epoch_id)
+        _write(kept.where(~unseen).select(*keys, "_row.*").select(*batch.columns), f"{target_dir}/newer", epoch_id)
+        kept.unpersist()
 
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
@@ -71,5 +78,8 @@ def current_rows(spark: SparkSession, target_dir: str, keys: list[str] | None =
     """The appended rows, one per key: the one with the greatest ref_id."""
     keys = keys or LEDGER_KEY
     rows = spark.read.parquet(f"{target_dir}/rows").select(*LEDGER_COLUMNS)
-    newer = keep_last(read_epochs(spark, f"{target_dir}/newer", rows).select(*LEDGER_COLUMNS), keys, ["ref_id"])
-    return rows_not_in(newer, rows, keys).unionByName(newer)
+    written = read_epochs(spark, f"{target_dir}/newer", rows).select(*LEDGER_COLUMNS)
+    newer = keep_last(written, keys, ["ref_id"])
+    # Newer versions are few as a rule; then the stored rows need no shuffle to meet them.
+    replaced = bounded_broadcast(newer.select(*keys), written)
+    return rows.join(replaced, null_safe_condition(rows, replaced, keys), "left_anti").unionByName(newer)

@@ -52,3 +52,24 @@ def test_rescored_accounts_equal_the_batch_scorecard(spark, sf0001, landing, scr
     rounded = lambda df: df.withColumn("g_val", F.round("g_val", 1))
     assert same(rounded(current_scorecard(spark, f"{scratch}/out")), rounded(scores))
     assert same(current_rejects(spark, f"{scratch}/out", *tables), rejects)
+
+
+@pytest.fixture()
+def planned_for_large_tables(spark):
+    """The planner neither joins partitions nor broadcasts by itself, as with large tables."""
+    wanted = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_stored_rows_meet_few_newer_ones_without_a_shuffle(spark, landing, scratch, planned_for_large_tables, capsys):
+    every, land = landing
+    land(True)
+    run_until_caught_up(start_append_new(spark, f"{scratch}/landing/*", every.schema, f"{scratch}/target", f"{scratch}/ck"))
+    capsys.readouterr()
+    current_rows(spark, f"{scratch}/target").explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
