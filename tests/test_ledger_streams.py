@@ -1,5 +1,8 @@
 """Ledger streams over a restart, with late, repeated and superseded rows."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +76,12 @@ def test_stored_rows_meet_few_newer_ones_without_a_shuffle(spark, landing, scrat
     capsys.readouterr()
     current_rows(spark, f"{scratch}/target").explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_kept_days_lie_in_one_file_a_bucket(spark, sf0001, landing, scratch, planned_for_large_tables):
+    every, land = landing
+    land(True)
+    tables = [read_table(spark, sf0001, name) for name in ("score_assignments", "score_factors", "score_bands")]
+    run_until_caught_up(start_rescore(spark, f"{scratch}/landing/*", every.schema, *tables, f"{scratch}/out", f"{scratch}/ck"))
+    files = Counter(path.parent for path in Path(scratch, "out/kept/days").glob("epoch=*/bucket=*/*.parquet"))
+    assert files and set(files.values()) == {1}
