@@ -15,6 +15,7 @@ from ledgerline.functions import amounts as A
 from ledgerline.functions import text as T
 from ledgerline.functions.dates import AGENT_DATE_PATTERN, parse_timestamp
 from ledgerline.operators.sequence import running_total_before
+from ledgerline.session import new_work_dir, save_stage
 
 PROVIDER = "CCA"
 
@@ -33,8 +34,10 @@ def rebuild_balances(rows: DataFrame, run_key: str = "run_id") -> tuple[DataFram
     """Rebuilt, lifted balances of non-marker rows, and rejected runs.
 
     ``rows`` needs ``amount_c``, ``txn_ts``, ``row_no`` and ``is_marker``.
-    Returns ``(rows_with_balance, rejects)``.
+    Returns ``(rows_with_balance, rejects)``. The rows are stored once, as
+    anchors, totals and rejects all read them.
     """
+    rows = save_stage(rows, new_work_dir(rows.sparkSession, "agent-rows"))
     newest_first = F.struct(F.col("txn_ts"), -F.col("row_no"))
     anchors = rows.where("is_marker").groupBy(run_key).agg(F.max_by("amount_c", newest_first).alias("_anchor"))
     txns = rows.where(~F.col("is_marker"))
@@ -49,11 +52,12 @@ def rebuild_balances(rows: DataFrame, run_key: str = "run_id") -> tuple[DataFram
         [F.col("txn_ts").desc_nulls_last(), F.col("row_no").asc()],
         F.to_date("txn_ts"), "desc", "amount_c", "_newer",
     )
-    rebuilt = newer.join(anchors, run_key).withColumn("balance_r", F.col("_anchor") - F.col("_newer"))
-    lowest = rebuilt.groupBy(run_key).agg(F.min("balance_r").alias("_lowest"))
-    lifted = rebuilt.join(lowest, run_key).withColumn(
+    # The lowest balance follows from the largest total, so the rows meet one table of runs.
+    lowest = newer.groupBy(run_key).agg(F.max("_newer").alias("_most")).join(anchors, run_key).select(
+        run_key, "_anchor", (F.col("_anchor") - F.col("_most")).alias("_lowest"))
+    lifted = newer.join(lowest, run_key).withColumn(
         "balance_r",
-        (F.col("balance_r") - F.least(F.col("_lowest"), F.lit(0))).cast(A.MONEY),
+        (F.col("_anchor") - F.col("_newer") - F.least(F.col("_lowest"), F.lit(0))).cast(A.MONEY),
     )
     return lifted.drop("_anchor", "_newer", "_lowest"), rejects
 
@@ -87,7 +91,8 @@ def agent_ledger(rows: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
         "run_id", "stmt_id", "row_no",
         F.when(F.col("bad_amount"), F.lit("amount is not a number")).otherwise(F.lit("date does not parse")).alias("reason"),
     )
-    good = prep.where(~F.col("bad_amount") & F.col("txn_ts").isNotNull())
+    good = prep.where(~F.col("bad_amount") & F.col("txn_ts").isNotNull()).select(
+        "run_id", "row_no", "acc_number", "txn_ref_id", "txn_type", "txn_ts", "amount_c", "is_marker")
     balanced, run_rejects = rebuild_balances(good)
     rejects = row_rejects.unionByName(
         run_rejects.select("run_id", F.lit(None).cast("string").alias("stmt_id"),

@@ -87,7 +87,8 @@ def legacy_agent_ledger(lines: DataFrame, requests: DataFrame) -> tuple[DataFram
     row_rejects = bad.select(
         "run_id", F.col("path").alias("stmt_id"), "row_no",
         F.when(F.col("bad_amount"), F.lit("amount is not a number")).otherwise(F.lit("time is not epoch seconds")).alias("reason"))
-    good = prep.where(~F.col("bad_amount") & F.col("txn_ts").isNotNull())
+    good = prep.where(~F.col("bad_amount") & F.col("txn_ts").isNotNull()).select(
+        "run_id", "row_no", "acc_number", "transaction_id", "description", "txn_ts", "amount_c", "is_marker")
     balanced, run_rejects = rebuild_balances(good)
     klass = legacy_class(F.col("description"))
     debit, credit = A.split_signed("amount_c")

@@ -83,6 +83,24 @@ def test_legacy_ledger_rules(spark):
     ]
 
 
+def test_archives_are_opened_once(spark):
+    opened = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            opened.add(len(batch))
+            yield batch
+
+    # A made-up statement.
+    body = b"Time,Amount,Description,Transaction ID,Account Number,Service\n1700000000,-100,Retail payment,T1,M1,MM\n1700000300,1000,Closing balance,,M1,MM\n"
+    schema = "run_id string, path string, content binary"
+    files = spark.createDataFrame([("run1", "/in/run1/s.zip", _zip([("s.csv", body)]))], schema).mapInPandas(counted, schema)
+    requests = spark.createDataFrame([("run1", "CCA", "256700000001")], "run_id string, acc_prvdr_code string, acc_number string")
+    ledger, _ = LEG.legacy_agent_ledger(FILES.member_records(FILES.expand_archives(files, FILES.SINGLE)), requests)
+    assert [r.balance for r in ledger.collect()] == [Decimal(1000)]
+    assert opened.value == 1
+
+
 def test_html_table_rows(spark):
     # A made-up HTML "workbook" and a non-HTML member that is skipped.
     page = ("<html><table class='t'><tr><th>A</th><th>B</th></tr>"
