@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import new_work_dir, save_stage
+
 # Largest dimension table (in rows) that is ever shipped to every executor.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -25,6 +27,17 @@ def bounded_broadcast(df: DataFrame, *sources: DataFrame, max_rows: int = BROADC
     return df
 
 
+def keys_outside(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` in ``rows`` that ``listed`` lacks, stored.
+
+    Where a list covers nearly all rows, few values are outside it. The planner
+    sees how small the stored table is, so the rows meet it without a shuffle,
+    however long the list is.
+    """
+    outside = rows.select(key).distinct().join(listed.select(key), key, "left_anti")
+    return save_stage(outside, new_work_dir(rows.sparkSession, "keys-outside"))
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Equality on every key where null equals null."""
     cond = None

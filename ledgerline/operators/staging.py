@@ -8,24 +8,30 @@ depending on whether its run was transformed and whether the row failed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import keys_outside
+
 NOT_DONE, DONE, FAILED = "NOT_DONE", "DONE", "FAILED"
 STAGES = ["export", "transform", "score"]
 
 
 def stage_rows(rows: DataFrame, id_cols: list[str]) -> DataFrame:
-    """Give export output rows a stable ``ref_id`` (run id plus a hash of
-    ``id_cols``) and the NOT_DONE status."""
+    """Give export output rows a stable ``ref_id`` and the NOT_DONE status."""
+    return rows.withColumn("ref_id", ref_id(id_cols)).withColumn("transform_status", F.lit(NOT_DONE))
+
+
+def ref_id(id_cols: list[str]) -> Column:
+    """A staged row's id: its run id plus a hash of ``id_cols``."""
     digest = F.substring(F.sha2(F.concat_ws("|", *[F.col(c).cast("string") for c in id_cols]), 256), 1, 20)
-    return rows.withColumn("ref_id", F.concat(F.col("run_id"), F.lit(":"), digest)).withColumn(
-        "transform_status", F.lit(NOT_DONE))
+    return F.concat(F.col("run_id"), F.lit(":"), digest)
 
 
 def scan_pending(staging: DataFrame, runs: DataFrame) -> DataFrame:
     """Staged rows of the given runs that are still not transformed."""
-    return staging.where(F.col("transform_status") == NOT_DONE).join(runs.select("run_id"), "run_id", "left_semi")
+    waiting = staging.where((F.col("transform_status") == NOT_DONE) & F.col("run_id").isNotNull())
+    return waiting.join(keys_outside(waiting, runs, "run_id"), "run_id", "left_anti")
 
 
 def mark_transform_status(staging: DataFrame, processed_runs: DataFrame, failed_refs: DataFrame) -> DataFrame:
@@ -33,14 +39,14 @@ def mark_transform_status(staging: DataFrame, processed_runs: DataFrame, failed_
     a processed run (also rows the transform filtered out); other runs keep
     their status."""
     failed = failed_refs.select("ref_id").distinct().withColumn("_failed", F.lit(True))
-    processed = processed_runs.select("run_id").distinct().withColumn("_processed", F.lit(True))
-    j = staging.join(failed, "ref_id", "left").join(processed, "run_id", "left")
+    untouched = keys_outside(staging, processed_runs, "run_id").withColumn("_untouched", F.lit(True))
+    j = staging.join(failed, "ref_id", "left").join(untouched, "run_id", "left")
     status = (
         F.when(F.coalesce(F.col("_failed"), F.lit(False)), F.lit(FAILED))
-        .when(F.coalesce(F.col("_processed"), F.lit(False)), F.lit(DONE))
+        .when(F.col("run_id").isNotNull() & F.col("_untouched").isNull(), F.lit(DONE))
         .otherwise(F.col("transform_status"))
     )
-    return j.withColumn("transform_status", status).drop("_failed", "_processed")
+    return j.withColumn("transform_status", status).drop("_failed", "_untouched")
 
 
 def rollback_runs(staging: DataFrame, failed_runs: DataFrame) -> DataFrame:

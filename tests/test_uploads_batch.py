@@ -50,6 +50,13 @@ def test_scan_pending_and_rollback(spark):
     assert sorted(r.run_id for r in left.collect()) == ["r2", "r3", "r3", "r3"]
 
 
+def test_long_lists_of_runs_move_no_staged_rows(spark):
+    runs = spark.createDataFrame([("r1",), ("r2",), ("r3",), ("r4",)], "run_id string")  # of unknown size to the planner
+    pending = ST.scan_pending(_staging(spark), runs)
+    assert "hashpartitioning" not in pending._jdf.queryExecution().toString()
+    assert pending.count() == 6
+
+
 def test_run_status_log_and_reject_report(spark):
     requests = spark.createDataFrame([("r1", "rwa"), ("r2", "UGA")], "run_id string, country_code string")
     rejects = spark.createDataFrame([
@@ -104,6 +111,8 @@ def test_batch_on_odd_tables(spark, odd_dir, scratch):
         WHERE EXISTS (SELECT 1 FROM ledger_history h WHERE {key_eq})""").fetchone()[0]
     assert stored == 0
 
+    assert result.ledger.join(staging, ["run_id", "ref_id"], "left_anti").count() == 0
+
     scored = result.scorecard.select("acc_prvdr_code", "acc_number").distinct()
     touched = result.ledger.select("acc_prvdr_code", "acc_number").distinct()
     assert scored.join(touched, ["acc_prvdr_code", "acc_number"], "left_anti").count() == 0
