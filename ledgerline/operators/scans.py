@@ -137,8 +137,12 @@ def column_roles(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repaired_dates(cells: DataFrame, roles: DataFrame, block_rows: int = 10_000) -> DataFrame:
     """Date of every data row of each statement's date column; invalid or
     blank dates take the previous valid date, else the next one."""
+    return _repaired_dates(data_rows(cells), roles, block_rows)
+
+
+def _repaired_dates(body: DataFrame, roles: DataFrame, block_rows: int = 10_000) -> DataFrame:
     date_cols = roles.where((F.col("role") == "txn_date") & F.col("col_no").isNotNull()).select("stmt_id", "col_no")
-    cells = data_rows(cells).join(date_cols, ["stmt_id", "col_no"])
+    cells = body.join(date_cols, ["stmt_id", "col_no"])
     cleaned = F.substring(F.regexp_replace(F.col("text"), r"[^0-9/\-]", ""), 1, 10)
     rows = cells.select(*ROW, first_date(cleaned, SCAN_DATE_PATTERNS).alias("own_date"))
     filled = fill_from_neighbours(rows, ["stmt_id"], "row_no", F.floor(F.col("row_no") / block_rows), "own_date", "txn_date")
@@ -189,9 +193,12 @@ def balance_columns(cells: DataFrame, roles: DataFrame, min_margin: int = 12, bl
     balance-continuity score with the amount column, over all pairs but the
     one ending on the last row, exceeds ``n - min_margin`` (and is positive),
     ``n`` being the number of data rows."""
+    return _balance_columns(data_rows(cells), roles, min_margin, block_rows)
+
+
+def _balance_columns(body: DataFrame, roles: DataFrame, min_margin: int = 12, block_rows: int = 10_000) -> DataFrame:
     from ledgerline.operators.sequence import previous_values
 
-    body = data_rows(cells)
     amount_col = roles.where(F.col("role") == "amount").select("stmt_id", F.col("col_no").alias("_acol"))
     taken = roles.where(F.col("col_no").isNotNull()).select("stmt_id", "col_no")
     amounts = body.join(amount_col, "stmt_id").where(F.col("col_no") == F.col("_acol")).select(
@@ -217,21 +224,23 @@ def scan_ledger(cells: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
     are repaired from neighbouring rows; amounts are cleaned (repeated minus
     signs collapse); sides follow the type (listed types) or the sign; the
     commission is the operator tariff for the type, net of a 10% withholding
-    tax because scans report no tax.
+    tax because scans report no tax. Cells of page 1, data rows and the columns
+    found are stored once, as rows and rejects read them several times.
     """
     from ledgerline.functions.amounts import MONEY
     from ledgerline.functions.tariffs import umtn_fee
     from ledgerline.operators.workbook import WITHHOLDING_RATE, sides_by_type
-    from ledgerline.session import checkpoint_root
+    from ledgerline.session import new_work_dir, save_stage
 
-    page = first_page_cells(cells)
-    checkpoint_root(cells.sparkSession)
+    work = new_work_dir(cells.sparkSession, "scans")
+    page = save_stage(first_page_cells(cells), f"{work}/page")
+    data = save_stage(data_rows(page), f"{work}/data")
     roles, role_rejects = column_roles(page)
-    roles = roles.checkpoint(eager=True)
-    balance = balance_columns(page, roles).withColumn("role", F.lit("balance"))
+    roles = save_stage(roles, f"{work}/roles")
+    balance = save_stage(_balance_columns(data, roles).withColumn("role", F.lit("balance")), f"{work}/balance")
     wide_roles = roles.where(F.col("col_no").isNotNull()).select("stmt_id", "role", "col_no").unionByName(balance)
-    dates = repaired_dates(page, roles)
-    body = data_rows(page).join(wide_roles, ["stmt_id", "col_no"])
+    dates = _repaired_dates(data, roles)
+    body = data.join(wide_roles, ["stmt_id", "col_no"])
     per_row = body.groupBy(*ROW).agg(
         *[F.max(F.when(F.col("role") == r, F.col("text"))).alias(r) for r in ["txn_type", "amount", "balance"]]
     )

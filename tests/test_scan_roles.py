@@ -26,3 +26,21 @@ def test_roles_and_balance(spark):
     assert got == {"txn_date": 4, "txn_type": 2, "amount": 3}
     assert rejects.count() == 0
     assert [r.col_no for r in SC.balance_columns(page, roles).collect()] == [0]
+
+
+def test_scan_ledger_reads_its_cells_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    # Made-up cells: a heading and three rows.
+    table = [["Date", "Type", "Amount", "Balance"], *[[f"0{i}/01/2024", "CASH_IN", "-5", str(100 + 5 * i)] for i in (1, 2, 3)]]
+    cells = [("r1/250_a.pdf", 1, 0, i, k, text) for i, row in enumerate(table) for k, text in enumerate(row)]
+    schema = "stmt_id string, page_no int, table_no int, row_no int, col_no int, text string"
+    requests = spark.createDataFrame([("r1", "UMTN")], "run_id string, acc_prvdr_code string")
+    ledger, rejects = SC.scan_ledger(spark.createDataFrame(cells, schema).mapInPandas(counted, schema), requests)
+    ledger.count(), rejects.count()
+    assert seen.value == len(cells)
