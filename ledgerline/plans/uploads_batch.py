@@ -32,7 +32,7 @@ from ledgerline.operators import staging as ST
 from ledgerline.operators import uploads as UP
 from ledgerline.operators import wallet as WL
 from ledgerline.operators import workbook as WB
-from ledgerline.operators.joins import rows_not_in
+from ledgerline.operators.joins import keys_outside, rows_not_in
 from ledgerline.session import new_work_dir, save_stage
 from ledgerline.sources import store
 from ledgerline.sources.tables import ACCOUNT, LEDGER_COLUMNS, LEDGER_KEY, read_table
@@ -145,7 +145,9 @@ def process_batch(spark: SparkSession, base_dir: str, work_dir: str | None = Non
     candidates = pending.join(failed_rows, "run_id", "left_anti")
     touched = _saved(candidates.select(*ACCOUNT).distinct(), f"{work}/touched_accounts")
     history = read_table(spark, base_dir, "ledger_history").join(touched, ACCOUNT, "left_semi")
-    new_ledger = _saved(rows_not_in(history, candidates.select(*LEDGER_COLUMNS), LEDGER_KEY), f"{work}/ledger")
+    unseen = rows_not_in(history, candidates.select(*[c for c in LEDGER_COLUMNS if c != "ref_id"]), LEDGER_KEY)
+    # A ref_id hardly compresses and follows from the row, so it is made after the shuffle.
+    new_ledger = _saved(unseen.withColumn("ref_id", ST.ref_id(REF_COLUMNS)).select(*LEDGER_COLUMNS), f"{work}/ledger")
     nothing_new = candidates.select("run_id").distinct().join(new_ledger.select("run_id").distinct(), "run_id", "left_anti")
     transform_rejects = _saved(
         bad_rows.select("run_id", F.lit("transform").alias("stage"), "reason").unionByName(
@@ -155,7 +157,7 @@ def process_batch(spark: SparkSession, base_dir: str, work_dir: str | None = Non
 
     # Score: the accounts of runs that passed, over stored plus new rows.
     passed_runs = _saved(processed.join(transform_rejects.select("run_id"), "run_id", "left_anti"), f"{work}/passed_runs")
-    passed = new_ledger.join(passed_runs, "run_id", "left_semi")
+    passed = new_ledger.join(keys_outside(new_ledger, passed_runs, "run_id"), "run_id", "left_anti")
     scored = _saved(passed.select(*ACCOUNT).distinct(), f"{work}/scored_accounts")
     combined = history.join(scored, ACCOUNT, "left_semi").unionByName(passed.select(*history.columns))
     scorecard, score_rejects = SCO.account_scorecard(
