@@ -71,7 +71,7 @@ def _rejects_shape(df: DataFrame, stage: str) -> DataFrame:
 
 
 def _saved(df: DataFrame, path: str) -> DataFrame:
-    return save_stage(df, path, "overwrite")
+    return save_stage(df, path, "overwrite", "zstd")
 
 
 def export_stage(spark: SparkSession, base_dir: str, requests: DataFrame, ok_runs: DataFrame,
