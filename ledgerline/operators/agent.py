@@ -34,10 +34,11 @@ def rebuild_balances(rows: DataFrame, run_key: str = "run_id") -> tuple[DataFram
     """Rebuilt, lifted balances of non-marker rows, and rejected runs.
 
     ``rows`` needs ``amount_c``, ``txn_ts``, ``row_no`` and ``is_marker``.
-    Returns ``(rows_with_balance, rejects)``. The rows are stored once, as
-    anchors, totals and rejects all read them.
+    Returns ``(rows_with_balance, rejects)``. The rows are stored before and
+    after their running totals are known, as several steps read them.
     """
-    rows = save_stage(rows, new_work_dir(rows.sparkSession, "agent-rows"))
+    work = new_work_dir(rows.sparkSession, "agent")
+    rows = save_stage(rows, f"{work}/rows")
     newest_first = F.struct(F.col("txn_ts"), -F.col("row_no"))
     anchors = rows.where("is_marker").groupBy(run_key).agg(F.max_by("amount_c", newest_first).alias("_anchor"))
     txns = rows.where(~F.col("is_marker"))
@@ -52,6 +53,7 @@ def rebuild_balances(rows: DataFrame, run_key: str = "run_id") -> tuple[DataFram
         [F.col("txn_ts").desc_nulls_last(), F.col("row_no").asc()],
         F.to_date("txn_ts"), "desc", "amount_c", "_newer",
     )
+    newer = save_stage(newer, f"{work}/totals")
     # The lowest balance follows from the largest total, so the rows meet one table of runs.
     lowest = newer.groupBy(run_key).agg(F.max("_newer").alias("_most")).join(anchors, run_key).select(
         run_key, "_anchor", (F.col("_anchor") - F.col("_most")).alias("_lowest"))

@@ -35,3 +35,18 @@ def test_worked_rebuild(spark):
     got = {r.row_no: r.balance_r for r in out.collect()}
     assert got == {1: Decimal("520"), 2: Decimal("20"), 3: Decimal("0"), 4: Decimal("300")}
     assert rejects.count() == 0
+
+
+def test_balances_read_their_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    # Made-up statement rows.
+    raw = [("r", 0, "400", "Closing balance", "2022/1/6 10:0:0"), ("r", 1, "500", "Manual bank top up", "2022/1/5 10:0:0")]
+    schema = "run_id string, row_no long, txn_amount string, txn_type string, txn_date string"
+    out, rejects = AG.rebuild_balances(AG.prepared(spark.createDataFrame(raw, schema).mapInPandas(counted, schema)))
+    assert (out.count(), rejects.count(), seen.value) == (1, 0, 2)
