Backtest (backtest_score_bands): stop sorting days that are repeated for months and factors

Symptom: scoring past months spilled to disk and needed far more memory in each task than any other step.
Evidence: over tables ten times sf0.1, 11.7 million repeated daily rows were sorted to find each window's first day: 320 MB spilled, 856 MB in the largest task.
Fix: each account's months carry the first days of their window, found from narrow columns, and days are repeated only after all joins, so no repeated row is sorted.
Effect: at 1 GB of input CPU 2311 -> 1702 s, shuffle 3.37 -> 3.61 GB, spill 6.35 -> 0.04 GB, read 0.97 -> 1.04 GB, longest task 136 -> 49 s, peak JVM execution memory of a task 3926 -> 2254 MB; at 6 GB of input CPU 11544 -> 7550 s, shuffle 20.82 -> 22.41 GB, spill 37.72 -> 0.10 GB, read 6.52 -> 7.13 GB, longest task 118 -> 66 s, peak JVM execution memory of a task 5000 -> 2187 MB; with hot keys, at 1 GB of input CPU 2040 -> 1555 s, shuffle 3.07 -> 3.28 GB, spill 5.13 -> 0.11 GB, read 0.92 -> 0.98 GB, longest task 112 -> 66 s, peak JVM execution memory of a task 3758 -> 2389 MB.

@@ -19,33 +19,41 @@ from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import ACCOUNT
 
 
-def days_at_month_starts(daily: DataFrame, days: int = 90) -> DataFrame:
-    """The daily rows that a score at a month start (``scored_at``) may use.
+def days_at_month_starts(daily: DataFrame, rows: DataFrame, days: int = 90) -> DataFrame:
+    """The ``rows`` that a score at a month start (``scored_at``) may use.
 
     ``daily`` is a daily rollup, with rows at midnight kept apart
     (``at_midnight``): a window opens just after the midnight of its first
     day. An account is scored at the start of every month that follows one
-    with rows, over ``days`` days up to its last day before.
+    with rows, over ``days`` days up to its last day before. ``rows`` are the
+    daily rows joined to what each account needs; they also get the first
+    days of their window (``first_days``).
     """
     month = F.trunc("day", "month")
     last = daily.groupBy(*ACCOUNT, month.alias("month")).agg(F.max("day").alias("last_day"))
-    months = last.groupBy(*ACCOUNT).agg(F.collect_list(F.struct("month", "last_day")).alias("months"))
     day, at_midnight = F.col("day"), F.col("at_midnight")
 
     def inside(m: Column) -> Column:
         opens = F.date_sub(m["last_day"], days - 1)
         return (day <= m["last_day"]) & ((day > opens) | ((day == opens) & ~at_midnight))
 
-    # A day meets its account's months as one array and is repeated only after the join, so each day is moved once.
-    served = daily.join(months, ACCOUNT).withColumn("month", F.explode(F.filter("months", inside)))
-    return served.withColumn("scored_at", F.add_months("month.month", 1)).drop("month", "months")
+    def served(rows: DataFrame, windows: DataFrame) -> DataFrame:
+        # A row meets its account's windows as one array and is repeated after all joins, so that none of them sorts the repeated rows.
+        entry = F.struct(*[c for c in windows.columns if c not in ACCOUNT])
+        listed = windows.groupBy(*ACCOUNT).agg(F.collect_list(entry).alias("windows"))
+        return rows.join(listed, ACCOUNT).withColumn("window", F.explode(F.filter("windows", inside))).select(*rows.columns, "window.*")
+
+    windows = served(daily, last).groupBy(*ACCOUNT, "month", "last_day").agg(*FX.first_days())
+    return served(rows, windows).withColumn("scored_at", F.add_months("month", 1)).drop("month", "last_day")
 
 
 def past_scores(daily: DataFrame, assignments: DataFrame, factors: DataFrame, bands: DataFrame, days: int = 90) -> DataFrame:
     """``scored_at``, the account, its model, ``csf_type`` and ``n_val``, as the scorecard would have given them then."""
     specs, _ = account_specs(assignments, factors, bands)
-    per_day = days_at_month_starts(daily, days).join(specs.select(*ACCOUNT, *B.MODEL, "csf_type", "kind", "n"), ACCOUNT)
-    values = banded_values(per_day, ["scored_at", *ACCOUNT, *B.MODEL, "csf_type"], bands)
+    wanted = specs.groupBy(*ACCOUNT).agg(F.collect_list(F.struct(*B.MODEL, "csf_type", "kind", "n")).alias("factors"))
+    per_day = days_at_month_starts(daily, daily.join(wanted, ACCOUNT), days)
+    per_factor = per_day.withColumn("factor", F.explode("factors")).select("*", "factor.*").drop("factors", "factor")
+    values = banded_values(per_factor, ["scored_at", *ACCOUNT, *B.MODEL, "csf_type"], bands, FX.first_day_used(F.col("kind")))
     return values.select("scored_at", *ACCOUNT, "cs_model_code", "csf_type", "n_val")
 
 

@@ -71,12 +71,28 @@ def _member(kind: Column) -> Column:
     )
 
 
+def first_days() -> list[Column]:
+    """Aggregates over daily rows: the first day of all, and the first with rows of each sort that some factors use."""
+    used = [F.min(F.when(F.col(c) > 0, F.col("day"))).alias(f"first_{c}") for c in ("pos_n", "nonfloat_n", "float_n")]
+    return [F.min("day").alias("first_day"), *used]
+
+
+def first_day_used(kind: Column) -> Column:
+    """The first day that the factor kind uses, from the columns of ``first_days``."""
+    return (
+        F.when(kind.isin("comms", "monthly_comms"), F.col("first_pos_n"))
+        .when(kind == "txns", F.col("first_nonfloat_n"))
+        .when(kind == "purchase", F.col("first_float_n"))
+        .otherwise(F.col("first_day"))
+    )
+
+
 def _d(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return col.cast("double")
 
 
-def bucket_factors(daily_specs: DataFrame, spec_keys: list[str]) -> DataFrame:
+def bucket_factors(daily_specs: DataFrame, spec_keys: list[str], origin: Column | None = None) -> DataFrame:
     """Compute bucketed factors for daily rollup rows joined to factor specs.
 
     ``daily_specs`` holds daily rollup columns plus ``kind`` (string) and
@@ -87,11 +103,14 @@ def bucket_factors(daily_specs: DataFrame, spec_keys: list[str]) -> DataFrame:
     member rows (see ``default_value``).
 
     Windows and groups are per account and factor over daily rows, so a
-    group holds at most one row per day of the window.
+    group holds at most one row per day of the window. ``origin`` is the first
+    day that the factor uses, where the rows know it (``first_day_used``);
+    otherwise a window finds it, which sorts all rows.
     """
     kind = F.col("kind")
     member = _member(kind)
-    origin = F.min(F.when(member, F.col("day"))).over(Window.partitionBy(*spec_keys))
+    if origin is None:
+        origin = F.min(F.when(member, F.col("day"))).over(Window.partitionBy(*spec_keys))
     bucket = F.when(
         kind == "monthly_comms",
         F.months_between(F.trunc("day", "month"), F.trunc(origin, "month")).cast("int"),

@@ -89,9 +89,9 @@ def account_specs(assignments: DataFrame, factors: DataFrame, bands: DataFrame)
     return per_account, several.unionByName(rejected)
 
 
-def banded_values(per_day: DataFrame, keys: list[str], bands: DataFrame) -> DataFrame:
+def banded_values(per_day: DataFrame, keys: list[str], bands: DataFrame, origin: Column | None = None) -> DataFrame:
     """``keys``, unrounded ``value`` and band score ``n_val`` of each factor, from daily rows joined to factor specs."""
-    values = FX.bucket_factors(per_day, keys).withColumn(
+    values = FX.bucket_factors(per_day, keys, origin).withColumn(
         "value", F.coalesce(F.col("value"), FX.default_value(F.col("kind")))
     )
     score = B.band_score(F.col("value"), F.col("bands")).cast("int")

@@ -52,6 +52,27 @@ def test_backtest_rolls_the_ledger_up_once(spark, sf0001):
     assert read and not [f for f in read if "ledger_history" in f]
 
 
+def test_backtest_does_not_sort_days_repeated_for_months_and_factors(spark, sf0001, capsys):
+    tables = [read_table(spark, sf0001, name) for name in ("score_assignments", "score_factors", "score_bands")]
+    found = backtest_score_bands(ledger(spark, sf0001), *tables)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan or "HashJoin" in plan
+    assert "Window [" not in plan
+
+
+def test_backtest_ignores_copies_and_rows_without_account_or_date(spark, sf0001):
+    tables = [read_table(spark, sf0001, name) for name in ("score_assignments", "score_factors", "score_bands")]
+    rows = ledger(spark, sf0001)
+    some = rows.where(F.crc32("ref_id") % 5 == 0)
+    # Made up for the test: rows that came twice, and rows that lack what a score needs.
+    odd = rows.unionByName(some).unionByName(some.withColumn("acc_number", F.lit(None).cast("string")))
+    odd = odd.unionByName(some.withColumn("txn_date", F.lit(None).cast("timestamp_ntz")))
+    of = lambda ledger_rows: {tuple(r)[:5]: pytest.approx(r["next_comms"]) for r in backtest_score_bands(ledger_rows, *tables).collect()}
+    assert of(odd) == of(rows) != {}
+
+
 def test_forecasts_beat_last_month_and_ignore_later_rows(spark, sf001):
     rows = ledger(spark, sf001)
     found = {(r["acc_prvdr_code"], r["acc_number"], r["month"]): r for r in forecast_float_demand(rows).collect()}
