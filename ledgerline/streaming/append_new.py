Append stream (append_new_stream): sort arrived and stored rows once, after their shuffle

Symptom: with little memory, every micro-batch spilled while it grouped arrived rows with stored keys.
Evidence: rows were sorted and grouped before the shuffle too, which merged next to none (2,205,515 rows in, 2,200,000 out), and each such task held a whole file. With 1.2 GB for six tasks 94 MB spilled over tables ten times sf0.1.
Fix: rows are dealt out by key first and grouped only afterwards.
Effect: at 1 GB of input CPU 2750 -> 2848 s, shuffle 5.39 -> 5.35 GB, spill 0.64 -> 0.00 GB, read 15.54 -> 15.54 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 973 -> 38 MB; at 6 GB of input CPU 9706 -> 8854 s, shuffle 32.76 -> 32.41 GB, spill 5.46 -> 0.00 GB, read 88.13 -> 88.13 GB, longest task 61 -> 71 s, peak JVM execution memory of a task 1208 -> 218 MB; with hot keys, at 1 GB of input CPU 2937 -> 2766 s, shuffle 5.37 -> 5.35 GB, spill 0.70 -> 0.00 GB, read 15.46 -> 15.49 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 973 -> 38 MB.

@@ -34,6 +34,19 @@ def _stored(spark: SparkSession, root: str, like: DataFrame, before: int | None
     return read_epochs(spark, root, like, before).withColumn("month", F.col("month").cast("string"))
 
 
+def unseen_or_newer(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest arrived row (``_row``) of each key that is not stored, or stored (``_known``) with a smaller ref_id."""
+    # Arrived rows and stored keys meet in one grouping, which takes null as equal to null.
+    others = [c for c in batch.columns if c not in keys]
+    both = batch.select(*keys, F.struct(*others).alias("_row"), F.lit(False).alias("_stored")).unionByName(
+        stored.select(*keys, F.struct("ref_id").alias("_row"), F.lit(True).alias("_stored")), allowMissingColumns=True)
+    version = F.struct("_row.ref_id")
+    # Few keys repeat, so rows are dealt out first: grouping them before that as well would sort whole files to no use.
+    met = both.repartition(*keys).groupBy(*keys).agg(
+        F.max_by("_row", F.when(~F.col("_stored"), version)).alias("_row"), F.max(F.when(F.col("_stored"), version)).alias("_known"))
+    return met.where(F.col("_row").isNotNull() & (F.col("_known").isNull() | (F.col("_row.ref_id") > F.col("_known.ref_id"))))
+
+
 def start_append_new(
     spark: SparkSession,
     source_dir: str,
@@ -53,15 +66,8 @@ def start_append_new(
         batch = batch.withColumn("month", F.coalesce(F.date_format("txn_date", "yyyy-MM"), F.lit(NO_DATE)))
         months = [r["month"] for r in batch.select("month").distinct().collect()]  # one row a month
         stored = _stored(batch.sparkSession, f"{target_dir}/rows", batch, epoch_id).where(F.col("month").isin(months))
-        # Arrived rows and stored keys meet in one grouping, which takes null as equal to null.
-        others = [c for c in batch.columns if c not in keys]
-        both = batch.select(*keys, F.struct(*others).alias("_row"), F.lit(False).alias("_stored")).unionByName(
-            stored.select(*keys, F.struct("ref_id").alias("_row"), F.lit(True).alias("_stored")), allowMissingColumns=True)
-        version = F.struct("_row.ref_id")
-        met = both.groupBy(*keys).agg(
-            F.max_by("_row", F.when(~F.col("_stored"), version)).alias("_row"), F.max(F.when(F.col("_stored"), version)).alias("_known"))
+        kept = unseen_or_newer(batch, stored, keys).persist()
         unseen = F.col("_known").isNull()
-        kept = met.where(F.col("_row").isNotNull() & (unseen | (F.col("_row.ref_id") > F.col("_known.ref_id")))).persist()
         _write(kept.where(unseen).select(*keys, "_row.*").select(*batch.columns), f"{target_dir}/rows", epoch_id)
         _write(kept.where(~unseen).select(*keys, "_row.*").select(*batch.columns), f"{target_dir}/newer", epoch_id)
         kept.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.scorecard import account_scorecard
 from ledgerline.operators.statements import keep_last
 from ledgerline.sources.tables import LEDGER_COLUMNS, LEDGER_KEY, ledger, read_table
-from ledgerline.streaming.append_new import current_rows, start_append_new
+from ledgerline.streaming.append_new import current_rows, start_append_new, unseen_or_newer
 from ledgerline.streaming.common import run_until_caught_up
 from ledgerline.streaming.rescore import current_rejects, current_scorecard, start_rescore
 
@@ -78,6 +78,26 @@ def test_stored_rows_meet_few_newer_ones_without_a_shuffle(spark, landing, scrat
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_arrived_rows_are_sorted_only_after_their_shuffle(spark, sf0001, capsys):
+    rows = ledger(spark, sf0001)
+    capsys.readouterr()
+    unseen_or_newer(rows, rows, LEDGER_KEY).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Sort" not in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_repeated_and_null_keys_are_kept_once_in_their_newest_version(spark, sf0001):
+    # Made up for the test: one key without values in three versions, one of them stored, and a copy of a stored row.
+    some = ledger(spark, sf0001).limit(1).cache()
+    empty = some.withColumns({c: F.lit(None).cast(some.schema[c].dataType) for c in LEDGER_KEY})
+    versions = {v: empty.withColumn("ref_id", F.lit(v)) for v in "abc"}
+    arrived = versions["a"].unionByName(versions["c"]).unionByName(versions["c"]).unionByName(some)
+    found = unseen_or_newer(arrived, versions["b"].unionByName(some), LEDGER_KEY).collect()
+    assert [(r["txn_id"], r["_row"]["ref_id"], r["_known"]["ref_id"]) for r in found] == [(None, "c", "b")]
+    assert unseen_or_newer(versions["a"], versions["b"], LEDGER_KEY).count() == 0
+
+
 def test_kept_days_lie_in_one_file_a_bucket(spark, sf0001, landing, scratch, planned_for_large_tables):
     every, land = landing
     land(True)
